@@ -35,24 +35,29 @@ def _z(c: int, features: list[str]) -> Column:
     return reduce(lambda a, b: a + b, terms, F.col(f"bias_{c}"))
 
 
-def probabilities(features: list[str] | None = None) -> list[Column]:
-    """[p_0, p_1, p_2] for rows holding the model columns and the measurement columns.
+def with_probabilities(rows: DataFrame, keep: list[str], features: list[str] | None = None) -> DataFrame:
+    """Add ``p_0``, ``p_1``, ``p_2`` to ``rows`` holding the model columns and the measurements.
 
-    Null when a measurement is null or NaN.
+    Computed in three projections (scores, then probabilities) so that each score is evaluated once per
+    row and the generated code stays small. Probabilities are null when a measurement is null or NaN.
     """
     features = features or MEASUREMENTS
-    zs = [_z(c, features) for c in CLASSES]
-    sig = [F.lit(1.0) / (F.lit(1.0) + F.exp(-z)) for z in zs]
-    top = F.greatest(*zs)
-    ex = [F.exp(z - top) for z in zs]
-    s_sum = reduce(lambda a, b: a + b, sig)
-    e_sum = reduce(lambda a, b: a + b, ex)
     complete = reduce(lambda a, b: a & b, [F.col(x).isNotNull() & ~F.isnan(F.col(x)) for x in features])
-    out = []
+    scored = rows.select(*keep, "link", complete.alias("_complete"), *[_z(c, features).alias(f"_z{c}") for c in CLASSES])
+    shifted = scored.select(
+        *keep,
+        "link",
+        "_complete",
+        *[(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(f"_z{c}")))).alias(f"_s{c}") for c in CLASSES],
+        *[F.exp(F.col(f"_z{c}") - F.greatest(*[F.col(f"_z{k}") for k in CLASSES])).alias(f"_e{c}") for c in CLASSES],
+    )
+    s_sum = reduce(lambda a, b: a + b, [F.col(f"_s{c}") for c in CLASSES])
+    e_sum = reduce(lambda a, b: a + b, [F.col(f"_e{c}") for c in CLASSES])
+    probs = []
     for c in CLASSES:
-        p = F.when(F.col("link") == "ovr", sig[c] / s_sum).when(F.col("link") == "softmax", ex[c] / e_sum)
-        out.append(F.when(complete, p))
-    return out
+        p = F.when(F.col("link") == "ovr", F.col(f"_s{c}") / s_sum).when(F.col("link") == "softmax", F.col(f"_e{c}") / e_sum)
+        probs.append(F.when(F.col("_complete"), p).alias(f"p_{c}"))
+    return shifted.select(*keep, *probs)
 
 
 def argmax3(p: list[Column]) -> tuple[Column, Column]:

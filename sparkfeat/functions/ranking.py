@@ -22,24 +22,42 @@ def string_order_bucket(value: Column) -> Column:
 
 def dense_index(values: DataFrame, column: str, index_name: str = "idx") -> DataFrame:
     """Zero-based index of each distinct string in ``column``: byte order, null first, no gaps."""
-    distinct = values.select(F.col(column).alias("value")).distinct()
-    bucketed = distinct.withColumn("_bucket", string_order_bucket(F.col("value")))
-    local = bucketed.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col("value").asc_nulls_first())) - 1,
+    ranked = dense_indexes(values, [column])
+    return ranked.select("value", F.col("idx").alias(index_name))
+
+
+def dense_indexes(values: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value, idx) for several string columns at once, each ranked on its own.
+
+    Values of all columns are ranked in one pass: buckets are (column, first code point), ranked inside,
+    then shifted by the sizes of the earlier buckets of the same column.
+    """
+    tagged = None
+    for c in columns:
+        part = values.select(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    distinct = tagged.distinct().withColumn("_bucket", string_order_bucket(F.col("value")))
+    in_bucket = Window.partitionBy("column", "_bucket").orderBy(F.col("value").asc_nulls_first())
+    local = distinct.select(
+        "column",
+        "value",
+        "_bucket",
+        (F.row_number().over(in_bucket) - 1).alias("_local"),
+        F.count(F.lit(1)).over(Window.partitionBy("column", "_bucket")).alias("_size"),
     )
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
+    sizes = local.select("column", "_bucket", "_size").distinct()
+    offsets = sizes.select(
+        "column",
+        "_bucket",
         F.coalesce(
             F.sum("_size").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy("column").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
-        ),
-    ).select("_bucket", "_offset")
-    return local.join(F.broadcast(offsets), "_bucket").select(
-        F.col("value"), (F.col("_offset") + F.col("_local")).cast("int").alias(index_name)
+        ).alias("_offset"),
+    )
+    return local.join(F.broadcast(offsets), ["column", "_bucket"]).select(
+        "column", "value", (F.col("_offset") + F.col("_local")).cast("int").alias("idx")
     )
 
 

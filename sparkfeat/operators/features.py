@@ -21,10 +21,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from sparkfeat.functions.ranking import dense_index
+from sparkfeat.functions.ranking import dense_indexes
 from sparkfeat.functions.time import utc_wall_clock
 
 MEASURES = ["click_duration", "page_views", "purchase_amt"]
@@ -141,9 +141,7 @@ def category_click_counts(clean: DataFrame) -> DataFrame:
 
 def ordinal_dictionary(clean: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """(column, value, idx): zero-based index of each distinct value in UTF-8 byte order, null first."""
-    columns = columns or ENCODED_COLUMNS
-    parts = [dense_index(clean, c).select(F.lit(c).alias("column"), "value", "idx") for c in columns]
-    return reduce(DataFrame.unionByName, parts)
+    return dense_indexes(clean, columns or ENCODED_COLUMNS)
 
 
 def click_dimensions(clean: DataFrame) -> DataFrame:
@@ -165,9 +163,12 @@ def click_dimensions(clean: DataFrame) -> DataFrame:
     categories = pairs.groupBy("product_category").agg(
         F.sum("device_cat_click_count").alias("category_click_count")
     )
-    devices_idx = dense_index(pairs, "device_type", "device_type_idx").withColumnRenamed("value", "device_type")
-    categories_idx = dense_index(pairs, "product_category", "product_category_idx").withColumnRenamed(
-        "value", "product_category"
+    dictionary = dense_indexes(pairs, ENCODED_COLUMNS)
+    devices_idx = dictionary.where(F.col("column") == "device_type").select(
+        F.col("value").alias("device_type"), F.col("idx").alias("device_type_idx")
+    )
+    categories_idx = dictionary.where(F.col("column") == "product_category").select(
+        F.col("value").alias("product_category"), F.col("idx").alias("product_category_idx")
     )
     dims = pairs.select("device_type", "product_category", "device_cat_click_count")
     dims = null_safe_join(dims, categories, ["product_category"])
@@ -245,11 +246,14 @@ def _with_group_aggregates(rows: DataFrame, strategy: str) -> DataFrame:
     raise ValueError(f"unknown strategy {strategy!r}; use 'window' or 'join'")
 
 
-def click_features(clean: DataFrame, strategy: str = "window", distinct: bool = True) -> DataFrame:
+def click_features(
+    clean: DataFrame, strategy: str = "window", distinct: bool = True, observation: Observation | None = None
+) -> DataFrame:
     """The 18-column feature table over cleaned clicks; see the module docstring for ``strategy``.
 
     With ``distinct`` (the default) each distinct feature row is returned once, so separate clicks with
-    equal features merge. Pass ``distinct=False`` to keep one row per click.
+    equal features merge. Pass ``distinct=False`` to keep one row per click. An ``observation`` receives
+    ``rows``, the number of cleaned clicks, when the result is computed.
     """
     rows = clean.select(
         "user_id",
@@ -278,4 +282,6 @@ def click_features(clean: DataFrame, strategy: str = "window", distinct: bool =
         "device_cat_click_count",
         *interaction_expressions(),
     )
+    if observation is not None:
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     return out.distinct() if distinct else out

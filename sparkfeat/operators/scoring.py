@@ -49,9 +49,19 @@ def linear_model(weights: DataFrame, run_id: str | None = None) -> DataFrame:
 def score(rows: DataFrame, model: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``proba``, ``prediction`` and ``confidence`` to ``rows`` with a one-row ``model``."""
     joined = rows.crossJoin(F.broadcast(model.drop("run_id")))
-    p = linear.probabilities()
+    return _finish(linear.with_probabilities(joined, keep), keep)
+
+
+def _finish(probs: DataFrame, keep: list[str]) -> DataFrame:
+    p = [F.col(f"p_{c}") for c in linear.CLASSES]
     pred, conf = linear.argmax3(p)
-    return joined.select(*keep, F.when(p[0].isNotNull(), F.array(*p)).alias("proba"), pred.alias("prediction"), conf.alias("confidence"))
+    with_pred = probs.select(*keep, *p, pred.alias("prediction"))
+    return with_pred.select(
+        *keep,
+        F.when(F.col("p_0").isNotNull(), F.array(*p)).alias("proba"),
+        "prediction",
+        F.when(F.col("prediction").isNotNull(), F.greatest(*p)).alias("confidence"),
+    )
 
 
 def score_requests(requests: DataFrame, model: DataFrame) -> DataFrame:
@@ -99,8 +109,5 @@ def sample_probabilities(scores: DataFrame, weights: DataFrame, samples: DataFra
     measures = samples.dropDuplicates(["sample_id"]).select("sample_id", *MEASUREMENTS)
     rows = scores.select("run_id", "sample_id").join(measures, "sample_id", "left")
     joined = rows.join(linear.model_rows(weights), "run_id", "left")
-    p = linear.probabilities()
-    pred, conf = linear.argmax3(p)
-    return joined.select(
-        "run_id", "sample_id", F.when(p[0].isNotNull(), F.array(*p)).alias("proba"), pred.alias("prediction"), conf.alias("confidence")
-    )
+    keep = ["run_id", "sample_id"]
+    return _finish(linear.with_probabilities(joined, keep), keep)

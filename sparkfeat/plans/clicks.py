@@ -8,6 +8,7 @@ from sparkfeat.operators import clean as cl
 from sparkfeat.operators import features as ft
 from sparkfeat.operators import partitioning as pt
 from sparkfeat.operators import stats as st
+from sparkfeat.session import stage_table
 from sparkfeat.sources.tables import read_table
 
 
@@ -86,14 +87,19 @@ def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
     return ft.minmax_scale(_clean(spark, folder))
 
 
+def _staged_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned clicks written once to the shared folder; the feature branches all read this table."""
+    return stage_table(spark, _clean(spark, folder), "clean-clicks")
+
+
 def click_features(spark: SparkSession, folder: str) -> DataFrame:
     """The 18-column feature table, group aggregates as window functions."""
-    return ft.click_features(_clean(spark, folder), strategy="window")
+    return ft.click_features(_staged_clean(spark, folder), strategy="window")
 
 
 def click_features_by_join(spark: SparkSession, folder: str) -> DataFrame:
     """The same feature table with group aggregates joined back to rows (skew-tolerant)."""
-    return ft.click_features(_clean(spark, folder), strategy="join")
+    return ft.click_features(_staged_clean(spark, folder), strategy="join")
 
 
 def click_preview(spark: SparkSession, folder: str) -> DataFrame:

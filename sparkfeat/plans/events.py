@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkfeat.operators import clean as cl
 from sparkfeat.operators import features as ft
 from sparkfeat.plans.clicks import CLICK_FEATURES_SQL
+from sparkfeat.session import stage_table
 from sparkfeat.sources.tables import read_table
 from sparkfeat.streaming import events as ev
 
@@ -35,7 +36,8 @@ def event_reject_report(spark: SparkSession, folder: str) -> DataFrame:
 def event_click_features(spark: SparkSession, folder: str) -> DataFrame:
     """The click feature table built from de-duplicated stream events instead of batch clicks."""
     clicks = ev.events_as_clicks(event_dedup(spark, folder))
-    return ft.click_features(cl.clean_clicks(clicks), strategy="join")
+    cleaned = stage_table(spark, cl.clean_clicks(clicks), "event-clicks")
+    return ft.click_features(cleaned, strategy="join")
 
 
 def stream_user_totals_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,3 +42,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", None) or os.environ.get("TZ", "UTC")
+
+
+def stage_table(spark: SparkSession, df, purpose: str):
+    """Write ``df`` as Parquet to a new folder under :func:`shared_dir` and return a reader of it.
+
+    Used where one intermediate result feeds several branches of a job: the rows are computed once, the
+    lineage is cut (a lost executor re-reads files instead of recomputing shuffles), every branch scans
+    only the columns it needs, and later plans stay small.
+    """
+    path = f"{run_dir(spark, purpose)}/table"
+    df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
