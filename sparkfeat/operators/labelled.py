@@ -85,7 +85,7 @@ def assemble_features(df: DataFrame, columns: list[str] | None = None, label: st
 
 def uniform_from_key(seed: int, key) -> F.Column:
     """A reproducible draw in [0, 1) from a hash of (seed, key), independent of partitioning."""
-    bits = F.xxhash64(F.lit(seed), key) & F.lit((1 << 53) - 1)
+    bits = F.xxhash64(F.lit(seed), key).bitwiseAND(F.lit((1 << 53) - 1))
     return bits.cast("double") / F.lit(float(1 << 53))
 
 
