@@ -133,3 +133,15 @@ FROM ({EVENT_DEDUP_SQL})
 """
 
 EVENT_CLICK_FEATURES_SQL = CLICK_FEATURES_SQL.replace("FROM click_log", f"FROM ({EVENTS_AS_CLICKS_SQL})")
+
+
+def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that cannot be used, with their raw key and value and the reason, as the ingest job
+    quarantines them."""
+    decoded = ev.decode_events(_messages(spark, folder), keep_raw=True)
+    return decoded.where(~F.col("valid")).select("kafka_partition", "kafka_offset", "msg_key", "msg_value", "broker_ts", "reason")
+
+
+EVENT_QUARANTINE_SQL = f"""
+SELECT kafka_partition, kafka_offset, msg_key, msg_value, broker_ts, reason FROM ({DECODED_RAW_SQL}) WHERE NOT valid
+"""

@@ -179,3 +179,27 @@ def registry_update_job(spark: SparkSession, folder: str, log_path: str | None =
     return apply_registry_requests(
         spark, read_table(spark, folder, "registry_events"), read_table(spark, folder, "registry_requests"), log_path
     )
+
+
+def rejected_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Register requests refused by the quality gate, with the failed metrics (``unknown_run`` when the
+    run is not in the run table)."""
+    return rg.rejected_registrations(read_table(spark, folder, "registry_requests"), read_table(spark, folder, "training_runs"))
+
+
+def rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that applying the pending requests would refuse, with the reason."""
+    return rg.rejected_requests(read_table(spark, folder, "registry_events"), read_table(spark, folder, "registry_requests"))
+
+
+REJECTED_REGISTRATIONS_SQL = f"""
+SELECT r.request_seq, r.model_name, r.run_id,
+  CASE WHEN g.passed IS NULL THEN ['unknown_run'] ELSE g.failures END AS failures
+FROM registry_requests r LEFT JOIN ({QUALITY_GATE_SQL}) g USING (run_id)
+WHERE r.kind = 'register' AND NOT coalesce(g.passed, false)
+"""
+
+REJECTED_REQUESTS_SQL = f"""
+SELECT request_seq, model_name, model_version, 'unknown_version' AS reason
+FROM ({PROMOTE_VERSIONS_SQL}) WHERE NOT accepted
+"""

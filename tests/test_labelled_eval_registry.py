@@ -25,6 +25,8 @@ SQL_CHECKED = [
     (registry, "gated_registration", registry.GATED_REGISTRATION_SQL),
     (registry, "promote_versions", registry.PROMOTE_VERSIONS_SQL),
     (registry, "registry_update_job", registry.REGISTRY_UPDATE_JOB_SQL),
+    (registry, "rejected_registrations", registry.REJECTED_REGISTRATIONS_SQL),
+    (registry, "rejected_requests", registry.REJECTED_REQUESTS_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ SQL_CHECKED = [
     (events, "event_reject_report", events.EVENT_REJECT_REPORT_SQL),
     (events, "stream_user_totals_batch", events.STREAM_USER_TOTALS_SQL),
     (events, "event_click_features", events.EVENT_CLICK_FEATURES_SQL),
+    (events, "event_quarantine", events.EVENT_QUARANTINE_SQL),
 ]
 
 
