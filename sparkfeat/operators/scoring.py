@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkfeat.functions import json_values as jv
 from sparkfeat.functions import linear
+from sparkfeat.functions.fence import fence
 from sparkfeat.operators.registry import registry_state
 from sparkfeat.schemas import MEASUREMENTS
 
@@ -19,19 +20,26 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     'malformed' for a body that is not a JSON object, else 'missing:<name>' for the first absent or null
     field, else 'invalid:<name>' for the first non-number. Measurements are null unless valid.
     """
-    obj = jv.parse_object(F.col("body"))
-    raw = {m: jv.field(obj, m) for m in MEASUREMENTS}
-    num = {m: jv.as_double(raw[m]) for m in MEASUREMENTS}
-    error = F.when(obj.isNull(), F.lit("malformed"))
+    parsed = requests.select("request_id", jv.parse_object(F.col("body")).alias("_obj"))
+    raw = parsed.select(
+        "request_id", F.col("_obj").isNull().alias("_malformed"),
+        *[jv.field(F.col("_obj"), m).alias(f"_raw_{m}") for m in MEASUREMENTS],
+    )
+    num = raw.select(
+        "request_id", "_malformed",
+        *[F.col(f"_raw_{m}").isNull().alias(f"_absent_{m}") for m in MEASUREMENTS],
+        *[jv.as_double(F.col(f"_raw_{m}")).alias(m) for m in MEASUREMENTS],
+    )
+    error = F.when(F.col("_malformed"), F.lit("malformed"))
     for m in MEASUREMENTS:
-        error = error.when(raw[m].isNull(), F.lit(f"missing:{m}"))
+        error = error.when(F.col(f"_absent_{m}"), F.lit(f"missing:{m}"))
     for m in MEASUREMENTS:
-        error = error.when(num[m].isNull(), F.lit(f"invalid:{m}"))
-    checked = requests.select("request_id", error.alias("error"), *[num[m].alias(m) for m in MEASUREMENTS])
+        error = error.when(F.col(m).isNull(), F.lit(f"invalid:{m}"))
+    checked = num.select("request_id", error.alias("error"), *MEASUREMENTS)
     valid = F.col("error").isNull()
-    return checked.select(
+    return fence(checked.select(
         "request_id", valid.alias("valid"), *[F.when(valid, F.col(m)).alias(m) for m in MEASUREMENTS], "error"
-    )
+    ))
 
 
 def linear_model(weights: DataFrame, run_id: str | None = None) -> DataFrame:

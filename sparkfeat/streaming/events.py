@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfeat.functions import json_values as jv
+from sparkfeat.functions.fence import fence
 from sparkfeat.functions.time import format_utc, parse_utc
 
 EVENT_FIELDS = [
@@ -34,38 +35,43 @@ def decode_events(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
     absent or null) and 'bad_type'. Other numeric fields take numbers or numeric strings, else null;
     times are UTC. Invalid rows have null event fields. ``keep_raw`` also returns msg_key and msg_value.
     """
-    value = F.col("msg_value")
-    obj = jv.parse_object(value)
-    raw = {f: jv.field(obj, f) for f in EVENT_FIELDS}
-    business = F.when(raw["business_ts"].rlike(jv.WALL_CLOCK_TEXT), parse_utc(raw["business_ts"]))
+    passthrough = ["kafka_partition", "kafka_offset", "broker_ts", "msg_key", "msg_value"]
+    # Parse once, then read fields from the parsed map in later projections: a parsed value referenced
+    # many times would otherwise be re-parsed inside every conditional branch that uses it.
+    parsed = messages.select(*passthrough, jv.parse_object(F.col("msg_value")).alias("_obj"))
+    raw = parsed.select(*passthrough, "_obj", *[jv.field(F.col("_obj"), f).alias(f"_raw_{f}") for f in EVENT_FIELDS])
+    r = {f: F.col(f"_raw_{f}") for f in EVENT_FIELDS}
     typed = {
-        "event_id": jv.as_whole(raw["event_id"], "long"),
-        "user_id": jv.as_whole(raw["user_id"], "int"),
-        "product_id": jv.as_whole(raw["product_id"], "int"),
-        "product_category": raw["product_category"],
-        "device_type": raw["device_type"],
-        "click_duration": jv.as_double(raw["click_duration"]),
-        "page_views": jv.as_whole(raw["page_views"], "int"),
-        "purchase_amt": jv.as_double(raw["purchase_amt"]),
-        "business_ts": business,
-        "producer_ts": F.when(raw["producer_ts"].rlike(jv.WALL_CLOCK_TEXT), parse_utc(raw["producer_ts"])),
+        "event_id": jv.as_whole(r["event_id"], "long"),
+        "user_id": jv.as_whole(r["user_id"], "int"),
+        "product_id": jv.as_whole(r["product_id"], "int"),
+        "product_category": r["product_category"],
+        "device_type": r["device_type"],
+        "click_duration": jv.as_double(r["click_duration"]),
+        "page_views": jv.as_whole(r["page_views"], "int"),
+        "purchase_amt": jv.as_double(r["purchase_amt"]),
+        "business_ts": F.when(r["business_ts"].rlike(jv.WALL_CLOCK_TEXT), parse_utc(r["business_ts"])),
+        "producer_ts": F.when(r["producer_ts"].rlike(jv.WALL_CLOCK_TEXT), parse_utc(r["producer_ts"])),
     }
     required = ["event_id", "user_id", "product_id", "business_ts"]
+    typed_rows = raw.select(
+        *passthrough, F.col("_obj").isNull().alias("_malformed"),
+        *[r[f].isNull().alias(f"_absent_{f}") for f in required],
+        *[typed[f].alias(f) for f in EVENT_FIELDS],
+    )
     missing = F.lit(False)
     bad = F.lit(False)
     for f in required:
-        missing = missing | raw[f].isNull()
-        bad = bad | typed[f].isNull()
+        missing = missing | F.col(f"_absent_{f}")
+        bad = bad | F.col(f).isNull()
+    value = F.col("msg_value")
     reason = (
         F.when(value.isNull() | value.rlike(r"^\s*$"), F.lit("empty"))
-        .when(obj.isNull(), F.lit("malformed"))
+        .when(F.col("_malformed"), F.lit("malformed"))
         .when(missing, F.lit("missing_field"))
         .when(bad, F.lit("bad_type"))
     )
-    staged = messages.select(
-        "kafka_partition", "kafka_offset", "broker_ts", *(["msg_key", "msg_value"] if keep_raw else []),
-        reason.alias("reason"), *[typed[f].alias(f) for f in EVENT_FIELDS]
-    )
+    staged = typed_rows.select(*passthrough, reason.alias("reason"), *EVENT_FIELDS)
     valid = F.col("reason").isNull()
     out = [
         "kafka_partition", "kafka_offset",
@@ -74,7 +80,7 @@ def decode_events(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
     ]
     if keep_raw:
         out += ["msg_key", "msg_value"]
-    return staged.select(*out)
+    return fence(staged.select(*out))
 
 
 def encode_events(events: DataFrame) -> DataFrame:
