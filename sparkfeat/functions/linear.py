@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkfeat.functions.scalars import scalar_struct
 from sparkfeat.schemas import MEASUREMENTS
 
 CLASSES = [0, 1, 2]
@@ -30,6 +31,18 @@ def model_rows(weights: DataFrame) -> DataFrame:
     return weights.groupBy("run_id").agg(*aggs)
 
 
+MODEL_COLUMNS = ["link"] + [f"{kind}_{c}" for c in CLASSES for kind in ("bias", "weights")]
+
+
+def attach_model(rows: DataFrame, model: DataFrame, keep: list[str], features: list[str] | None = None) -> DataFrame:
+    """``rows`` with the columns of a one-row ``model`` (from :func:`model_rows`), read as one scalar
+    subquery; rows are dropped when there is no model."""
+    features = features or MEASUREMENTS
+    m = scalar_struct(model.select(*MODEL_COLUMNS))
+    attached = rows.select(*keep, *features, *[m.getField(c).alias(c) for c in MODEL_COLUMNS])
+    return attached.where(F.col("link").isNotNull())
+
+
 def _z(c: int, features: list[str]) -> Column:
     terms = [F.try_element_at(F.col(f"weights_{c}"), F.lit(i + 1)) * F.col(x) for i, x in enumerate(features)]
     return reduce(lambda a, b: a + b, terms, F.col(f"bias_{c}"))

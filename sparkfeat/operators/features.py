@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sparkfeat.functions.ranking import dense_indexes
+from sparkfeat.functions.scalars import scalars
 from sparkfeat.functions.time import utc_wall_clock
 
 MEASURES = ["click_duration", "page_views", "purchase_amt"]
@@ -106,9 +107,9 @@ def column_ranges(df: DataFrame, measures: list[str] | None = None) -> DataFrame
     return df.agg(*aggs)
 
 
-def scaled(m: str) -> Column:
+def scaled(m: str, ranges: dict[str, Column]) -> Column:
     """``(x - min) / (max - min)``, and 0.0 when the column is constant."""
-    lo, hi = F.col(f"{m}_min"), F.col(f"{m}_max")
+    lo, hi = ranges[f"{m}_min"], ranges[f"{m}_max"]
     return F.when(hi == lo, F.lit(0.0)).otherwise((F.col(m) - lo) / (hi - lo)).alias(f"{m}_norm")
 
 
@@ -116,12 +117,11 @@ def minmax_scale(df: DataFrame, ranges: DataFrame | None = None, measures: list[
     """Add ``<m>_norm`` for each measure, scaled by the global range.
 
     ``ranges`` (one row, as from :func:`column_ranges`) can be passed to reuse a fitted range on new data,
-    a stream included. Its single row makes the broadcast size-bounded.
+    a stream included. Its values are read as scalar subqueries.
     """
     measures = measures or MEASURES
-    ranges = ranges if ranges is not None else column_ranges(df, measures)
-    joined = df.crossJoin(F.broadcast(ranges))
-    return joined.select(*df.columns, *[scaled(m) for m in measures])
+    r = scalars(ranges if ranges is not None else column_ranges(df, measures))
+    return df.select(*df.columns, *[scaled(m, r) for m in measures])
 
 
 # ---------------------------------------------------------------- device and category dimension
@@ -144,11 +144,12 @@ def ordinal_dictionary(clean: DataFrame, columns: list[str] | None = None) -> Da
     return dense_indexes(clean, columns or ENCODED_COLUMNS)
 
 
-def click_dimensions(clean: DataFrame) -> DataFrame:
+def click_dimensions(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Everything keyed by (device_type, product_category), from one aggregate over the cleaned rows.
 
-    Columns: device_type, product_category, device_cat_click_count, category_click_count,
-    device_type_idx, product_category_idx, and the global ``<m>_min``/``<m>_max`` of every measure.
+    Returns the dimension table (device_type, product_category, device_cat_click_count,
+    category_click_count, device_type_idx, product_category_idx) and the one-row global ranges
+    (``<m>_min``/``<m>_max`` of every measure), both derived from that aggregate.
     """
     range_aggs = []
     for m in MEASURES:
@@ -174,7 +175,7 @@ def click_dimensions(clean: DataFrame) -> DataFrame:
     dims = null_safe_join(dims, categories, ["product_category"])
     dims = null_safe_join(dims, devices_idx, ["device_type"])
     dims = null_safe_join(dims, categories_idx, ["product_category"])
-    return dims.crossJoin(F.broadcast(ranges))
+    return dims, ranges
 
 
 # ---------------------------------------------------------------- user and product aggregates
@@ -264,13 +265,15 @@ def click_features(
         *ENCODED_COLUMNS,
     )
     rows = _with_group_aggregates(rows, strategy)
-    rows = null_safe_join(rows, click_dimensions(clean), ENCODED_COLUMNS)
+    dims, ranges = click_dimensions(clean)
+    r = scalars(ranges)
+    rows = null_safe_join(rows, dims, ENCODED_COLUMNS)
     out = rows.select(
         "user_id",
         "product_id",
         "device_type_idx",
         "product_category_idx",
-        *[scaled(m) for m in MEASURES],
+        *[scaled(m, r) for m in MEASURES],
         "user_total_views",
         "user_avg_purchase",
         "user_click_count",

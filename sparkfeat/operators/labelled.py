@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkfeat.functions.scalars import scalars
 from sparkfeat.operators.clean import distinct_rows, drop_missing
 from sparkfeat.schemas import MEASUREMENTS
 
@@ -12,11 +13,10 @@ from sparkfeat.schemas import MEASUREMENTS
 def latest_version_rows(df: DataFrame, version_col: str = "data_version") -> DataFrame:
     """Rows of the greatest ``data_version`` (names are yyyyMMdd_HHmmss, so the greatest is the newest).
 
-    The newest name is a one-row aggregate, so broadcasting it is size-bounded; on a store laid out by
-    version folders the same filter prunes the other folders.
+    The newest name is a scalar subquery evaluated once; on a store laid out by version folders the same
+    filter prunes the other folders.
     """
-    newest = df.agg(F.max(version_col).alias("_newest"))
-    return df.join(F.broadcast(newest), F.col(version_col) == F.col("_newest")).drop("_newest")
+    return df.where(F.col(version_col) == df.agg(F.max(version_col)).scalar())
 
 
 def prepared_rows(df: DataFrame) -> DataFrame:
@@ -35,9 +35,9 @@ def version_manifest(df: DataFrame) -> DataFrame:
     per_version = df.groupBy("data_version").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(complete).alias("complete_rows")
     )
-    newest = df.agg(F.max("data_version").alias("_newest"))
-    return per_version.crossJoin(F.broadcast(newest)).select(
-        "data_version", "rows", "complete_rows", F.coalesce(F.col("data_version") == F.col("_newest"), F.lit(False)).alias("latest")
+    newest = df.agg(F.max("data_version")).scalar()
+    return per_version.select(
+        "data_version", "rows", "complete_rows", F.coalesce(F.col("data_version") == newest, F.lit(False)).alias("latest")
     )
 
 
@@ -64,17 +64,16 @@ def standard_scale(df: DataFrame, moments: DataFrame | None = None, columns: lis
     """Replace each column by ``(x - mean) / sd``; a zero ``sd`` divides by 1.
 
     ``moments`` is the one-row output of :func:`column_moments_wide`; pass a fitted one to scale new data
-    the same way. The single row makes the broadcast size-bounded.
+    the same way. Its values are read as scalar subqueries.
     """
     columns = columns or MEASUREMENTS
-    moments = moments if moments is not None else column_moments_wide(df, columns)
-    joined = df.crossJoin(F.broadcast(moments))
+    moments = scalars(moments if moments is not None else column_moments_wide(df, columns))
 
     def z(c: str):
-        sd = F.col(f"{c}_sd")
-        return ((F.col(c) - F.col(f"{c}_mean")) / F.when(sd == 0, F.lit(1.0)).otherwise(sd)).alias(c)
+        sd = moments[f"{c}_sd"]
+        return ((F.col(c) - moments[f"{c}_mean"]) / F.when(sd == 0, F.lit(1.0)).otherwise(sd)).alias(c)
 
-    return joined.select(*[z(c) if c in columns else F.col(c) for c in df.columns])
+    return df.select(*[z(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def assemble_features(df: DataFrame, columns: list[str] | None = None, label: str = "target") -> DataFrame:

@@ -116,8 +116,7 @@ def as_stored_weights(coefficients: DataFrame, run_id: str, link: str, features:
 
 def linear_predictions(rows: DataFrame, weights: DataFrame, keep: list[str]) -> DataFrame:
     """Class probabilities, prediction and confidence for ``rows`` under stored weights of one run."""
-    model = linear.model_rows(weights).drop("run_id")
-    probs = linear.with_probabilities(rows.crossJoin(F.broadcast(model)), keep)
+    probs = linear.with_probabilities(linear.attach_model(rows, linear.model_rows(weights), keep), keep)
     p = [F.col(f"p_{c}") for c in linear.CLASSES]
     pred, _ = linear.argmax3(p)
     return probs.select(*keep, F.array(*p).alias("proba"), pred.alias("prediction"), F.greatest(*p).alias("confidence"))

@@ -214,8 +214,8 @@ def request_events(events: DataFrame, requests: DataFrame, default_model_type: s
     the model type of the model's latest registration, or ``default_model_type`` for a new model.
     """
     ev = dedup_events(events)
-    top = ev.agg(F.max("seq").alias("_max_seq"))
-    first = requests.agg(F.min("request_seq").alias("_first_req"))
+    top = ev.agg(F.max("seq")).scalar()
+    first = requests.agg(F.min("request_seq")).scalar()
     model_type = (
         ev.where(F.col("action") == "register")
         .groupBy("model_name")
@@ -249,8 +249,8 @@ def request_events(events: DataFrame, requests: DataFrame, default_model_type: s
     )
     stamped = requests.select("request_seq", F.col("requested_ts").alias("event_ts"))
     new = regs.unionByName(promos).join(stamped, "request_seq")
-    seq = F.col("_max_seq") + F.lit(1) + (F.col("request_seq") - F.col("_first_req"))
-    return new.crossJoin(F.broadcast(top)).crossJoin(F.broadcast(first)).select(
+    seq = top + F.lit(1) + (F.col("request_seq") - first)
+    return new.select(
         F.coalesce(seq, F.col("request_seq")).cast("long").alias("seq"),
         "model_name",
         F.col("model_version").cast("int").alias("model_version"),

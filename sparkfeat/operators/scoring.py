@@ -45,18 +45,17 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 def linear_model(weights: DataFrame, run_id: str | None = None) -> DataFrame:
     """One model row for ``run_id``; without a run id, the smallest run id in ``weights``.
 
-    The result has one row, so joining it by broadcast is size-bounded.
+    The result has at most one row; scoring reads it as a scalar subquery.
     """
     models = linear.model_rows(weights)
     if run_id is not None:
         return models.where(F.col("run_id") == F.lit(run_id))
-    first = models.agg(F.min("run_id").alias("_first"))
-    return models.join(F.broadcast(first), F.col("run_id") == F.col("_first")).drop("_first")
+    return models.where(F.col("run_id") == models.agg(F.min("run_id")).scalar())
 
 
 def score(rows: DataFrame, model: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``proba``, ``prediction`` and ``confidence`` to ``rows`` with a one-row ``model``."""
-    joined = rows.crossJoin(F.broadcast(model.drop("run_id")))
+    joined = linear.attach_model(rows, model, keep)
     return _finish(linear.with_probabilities(joined, keep), keep)
 
 
@@ -95,8 +94,7 @@ def production_model(events: DataFrame, weights: DataFrame, model_name: str | No
     if model_name is not None:
         prod = prod.where(F.col("model_name") == F.lit(model_name))
     else:
-        first = prod.agg(F.min("model_name").alias("_first"))
-        prod = prod.join(F.broadcast(first), F.col("model_name") == F.col("_first"))
+        prod = prod.where(F.col("model_name") == prod.agg(F.min("model_name")).scalar())
     chosen = prod.agg(F.max_by("run_id", "model_version").alias("run_id"), F.max("model_version").alias("model_version"))
     return linear.model_rows(weights).join(chosen.where(F.col("run_id").isNotNull()), "run_id")
 
@@ -105,6 +103,7 @@ def production_scoring(requests: DataFrame, events: DataFrame, weights: DataFram
     """(request_id, model_version, prediction, confidence) for every valid request, by the Production model."""
     model = production_model(events, weights, model_name)
     valid = validate_requests(requests).where(F.col("valid"))
+    valid = valid.withColumn("model_version", model.select("model_version").scalar())
     scored = score(valid, model, ["request_id", "model_version"])
     return scored.select("request_id", "model_version", "prediction", "confidence")
 

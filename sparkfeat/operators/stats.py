@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 def cleaning_report(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """One row: rows_in, rows_out, rows_removed and pct_removed (2 places, half away from zero)."""
-    rows_in = raw.agg(F.count(F.lit(1)).alias("rows_in"))
-    rows_out = clean.agg(F.count(F.lit(1)).alias("rows_out"))
-    both = rows_in.crossJoin(rows_out)
+    rows_out = clean.agg(F.count(F.lit(1))).scalar()
+    both = raw.agg(F.count(F.lit(1)).alias("rows_in")).select("rows_in", rows_out.alias("rows_out"))
     removed = F.col("rows_in") - F.col("rows_out")
     return both.select(
         "rows_in",
@@ -36,10 +35,10 @@ def key_skew_report(df: DataFrame, key: str = "user_id", top: int = 10) -> DataF
     """
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("clicks"))
     leaders = per_key.orderBy(F.col("clicks").desc(), F.col(key).asc_nulls_first()).limit(top)
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return leaders.crossJoin(F.broadcast(total)).select(
-        key, "clicks", (F.col("clicks") / F.col("_total")).alias("share")
-    ).orderBy(F.col("clicks").desc(), F.col(key).asc_nulls_first())
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return leaders.select(key, "clicks", (F.col("clicks") / total).alias("share")).orderBy(
+        F.col("clicks").desc(), F.col(key).asc_nulls_first()
+    )
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
