@@ -48,12 +48,15 @@ def build_features(spark: SparkSession, raw: DataFrame, strategy: str = "join")
 
 
 def run_click_feature_job(
-    spark: SparkSession, input_path: str, output_path: str, n: int = 8, strategy: str = "join"
+    spark: SparkSession, input_path: str, output_path: str, n: int = 8, strategy: str = "join",
+    layout: str = "hash",
 ) -> tuple[DataFrame, JobReport]:
     """Run the job and return the written feature table (read back) and its report.
 
-    The written table is hash-partitioned by user_id into ``n`` files, so each user's features sit in one
-    file. Cleaned clicks are staged once in the shared folder and feed every feature branch. Counts are
+    With ``layout="hash"`` the written table is hash-partitioned by user_id into ``n`` files, so each
+    user's features sit in one file. With ``layout="rebalance"`` rows are still clustered by user_id, but
+    adaptive execution splits a partition that one hot user makes oversized into several files, so no
+    single task writes that user's rows alone. Cleaned clicks are staged once in the shared folder and feed every feature branch. Counts are
     observed while rows are written, and the input count comes from the Parquet footers.
     """
     if qualified(spark, input_path) == qualified(spark, output_path):
@@ -62,7 +65,13 @@ def run_click_feature_job(
     raw, rows_in = scan_parquet(spark, input_path, CLICK_LOG)
     features, rows_out = build_features(spark, raw, strategy)
     written = Observation("written")
-    out = features.repartition(n, "user_id").observe(written, F.count(F.lit(1)).alias("rows"))
+    if layout == "hash":
+        placed = features.repartition(n, "user_id")
+    elif layout == "rebalance":
+        placed = features.hint("rebalance", n, "user_id")
+    else:
+        raise ValueError(f"unknown layout {layout!r}; use 'hash' or 'rebalance'")
+    out = placed.observe(written, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").option("compression", "snappy").parquet(output_path)
     removed = rows_in - rows_out
     report = JobReport(
@@ -94,13 +103,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--strategy", choices=["join", "window"], default="join")
+    parser.add_argument("--layout", choices=["hash", "rebalance"], default="hash")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     builder = SparkSession.builder.appName("click-feature-job").config("spark.sql.session.timeZone", "UTC")
     if args.mode == "local":
         builder = builder.master(f"local[{args.workers}]").config("spark.sql.shuffle.partitions", str(2 * args.workers))
     spark = builder.getOrCreate()
-    _, report = run_click_feature_job(spark, args.input, args.output, args.workers, args.strategy)
+    _, report = run_click_feature_job(spark, args.input, args.output, args.workers, args.strategy, args.layout)
     print(json.dumps(asdict(report)))
     spark.stop()
     return 0

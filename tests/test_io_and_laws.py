@@ -133,3 +133,33 @@ def test_registry_worked_example(spark):
     )
     state = {r.model_version: r.stage for r in rg.registry_state(events).collect()}
     assert state == {1: "Archived", 2: "Archived", 3: "Production"}
+
+
+def test_click_feature_job_rebalanced_layout(spark, sf001, tmp_path):
+    table, report = job.run_click_feature_job(spark, f"{sf001}/click_log.parquet", str(tmp_path / "f"), 4, layout="rebalance")
+    assert_matches_sql(table, sf001, clicks.CLICK_FEATURES_SQL)
+    assert report.feature_rows == table.count()
+
+
+def test_click_feature_job_window_strategy(spark, sf001, tmp_path):
+    table, _ = job.run_click_feature_job(spark, f"{sf001}/click_log.parquet", str(tmp_path / "w"), 2, "window")
+    assert_matches_sql(table, sf001, clicks.CLICK_FEATURES_SQL)
+
+
+def test_click_feature_job_command_line(tiny, tmp_path):
+    import json
+    import os
+    import subprocess
+    import sys
+
+    out = str(tmp_path / "cli")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run(
+        [sys.executable, "-m", "sparkfeat.plans.click_feature_job", "--mode", "local", "--workers", "2",
+         "--input", f"{tiny}/click_log.parquet", "--output", out],
+        cwd=repo, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    report = json.loads(done.stdout.strip().splitlines()[-1])
+    assert report["rows_in"] == report["rows_out"] + report["rows_removed"]
+    assert report["feature_rows"] > 0
