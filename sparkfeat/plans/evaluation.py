@@ -37,9 +37,20 @@ def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     return mt.confusion_counts(_scores(spark, folder))
 
 
-def run_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The run table with freshly evaluated metrics merged in."""
-    return rg.run_metrics_upsert(read_table(spark, folder, "training_runs"), mt.evaluate_runs(_scores(spark, folder)))
+def run_metrics_upsert(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Merge freshly evaluated metrics into the run table and return the updated table.
+
+    Without ``table_path`` the run table is started under the shared folder from ``training_runs``; an
+    existing run table at ``table_path`` is updated by writing its next version.
+    """
+    from sparkfeat.session import run_dir
+    from sparkfeat.sources.run_table import RunTable
+
+    table = RunTable(spark, table_path or f"{run_dir(spark, 'runs')}/training_runs")
+    if table.version() == 0:
+        table.write_next(read_table(spark, folder, "training_runs"))
+    table.upsert_metrics(mt.evaluate_runs(_scores(spark, folder)))
+    return table.read()
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

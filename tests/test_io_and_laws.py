@@ -163,3 +163,18 @@ def test_click_feature_job_command_line(tiny, tmp_path):
     report = json.loads(done.stdout.strip().splitlines()[-1])
     assert report["rows_in"] == report["rows_out"] + report["rows_removed"]
     assert report["feature_rows"] > 0
+
+
+def test_run_table_upsert_writes_versions(spark, odd, tmp_path):
+    from sparkfeat.sources.run_table import RunTable
+
+    path = str(tmp_path / "runs")
+    first = evaluation.run_metrics_upsert(spark, odd, path)
+    table = RunTable(spark, path)
+    assert table.version() == 2
+    second = evaluation.run_metrics_upsert(spark, odd, path)
+    assert table.version() == 3
+    assert sorted(spark_rows(first)) == sorted(spark_rows(second))
+    original = RunTable(spark, path)
+    assert spark.read.parquet(f"{path}/version=1").count() == read_table(spark, odd, "training_runs").count()
+    assert original.read().count() == read_table(spark, odd, "training_runs").count()
