@@ -152,3 +152,46 @@ def score_request_stream(
     scored = sc.score_requests(stream, model)
     _run(scored.writeStream.format("parquet").option("path", f"{root}/answers"), f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/answers").select(*SCORED_COLUMNS)
+
+
+PRODUCER_OPTIONS = {
+    "kafka.acks": "1",
+    "kafka.retries": "3",
+    "kafka.batch.size": "16384",
+    "kafka.linger.ms": "5",
+    "kafka.buffer.memory": "33554432",
+}
+"""Producer settings for the Kafka sink: leader acknowledgement, 3 retries, 16 KiB batches, 5 ms linger,
+32 MiB buffer."""
+
+
+def publish_events(
+    events: DataFrame, topic: str = "ml_stream", landing: str | None = None,
+    kafka_options: dict[str, str] | None = None, checkpoint: str | None = None,
+):
+    """Publish typed events as keyed JSON messages (see ``encode_events``) to ``topic``.
+
+    With ``kafka_options`` (at least ``kafka.bootstrap.servers``) the messages go to Kafka through Spark's
+    Kafka sink; otherwise they are appended to the Parquet folder ``landing`` with the columns a landed
+    topic has (topic, msg_key, msg_value, kafka_partition, kafka_offset, broker_ts), which the ingest job
+    reads. A streaming ``events`` needs ``checkpoint`` and runs until all available input is published.
+    """
+    encoded = ev.encode_events(events)
+    if kafka_options:
+        out = encoded.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+        options = {**PRODUCER_OPTIONS, **kafka_options, "topic": topic}
+        if events.isStreaming:
+            _run(out.writeStream.format("kafka").options(**options), checkpoint)
+        else:
+            out.write.format("kafka").options(**options).save()
+        return
+    if landing is None:
+        raise ValueError("give kafka_options or a landing folder")
+    landed = encoded.select(
+        "kafka_offset", "kafka_partition", F.lit(topic).alias("topic"), "msg_key", "msg_value",
+        F.current_timestamp().alias("broker_ts"),
+    )
+    if events.isStreaming:
+        _run(landed.writeStream.format("parquet").option("path", landing), checkpoint)
+    else:
+        landed.write.mode("append").parquet(landing)

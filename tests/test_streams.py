@@ -74,3 +74,14 @@ def test_request_stream_restart_answers_once(spark, sf001):
     answers = jobs.score_request_stream(spark, land, weights, root)
     assert answers.count() == requests.count()
     assert answers.select("request_id").distinct().count() == requests.count()
+
+
+def test_published_events_ingest_back(spark, sf001):
+    land = tempfile.mkdtemp(prefix="publish-")
+    root = tempfile.mkdtemp(prefix="ingest-")
+    typed = events.decode_events(spark, sf001).where(F.col("valid")).drop("valid", "reason")
+    jobs.publish_events(typed, landing=land)
+    back = jobs.ingest_events(spark, land, jobs.IngestPaths.under(root))
+    fields = ["kafka_partition", "kafka_offset"] + [c for c in typed.columns if c.startswith(("event", "user", "product", "click", "page", "purchase", "business", "producer", "device"))]
+    assert sorted(spark_rows(back.select(*fields))) == sorted(spark_rows(typed.select(*fields)))
+    assert jobs.quarantine_table(spark, jobs.IngestPaths.under(root)).count() == 0
