@@ -128,8 +128,15 @@ def running_user_totals(spark: SparkSession, source: str, root: str, files_per_t
     return current_user_totals(spark, root)
 
 
+TOTALS_SCHEMA = (
+    "user_id int, events long, total_page_views long, avg_purchase double, last_business_ts timestamp, batch_id int"
+)
+
+
 def current_user_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's latest totals from the update log."""
+    """Each user's latest totals from the update log; empty before the first update."""
+    if not path_exists(spark, f"{root}/updates"):
+        return spark.createDataFrame([], TOTALS_SCHEMA).select(*TOTAL_COLUMNS)
     updates = spark.read.parquet(f"{root}/updates")
     latest = updates.groupBy("user_id").agg(F.max_by(F.struct(*TOTAL_COLUMNS[1:]), "batch_id").alias("t"))
     return latest.select("user_id", "t.*")

@@ -85,3 +85,12 @@ def test_published_events_ingest_back(spark, sf001):
     fields = ["kafka_partition", "kafka_offset"] + [c for c in typed.columns if c.startswith(("event", "user", "product", "click", "page", "purchase", "business", "producer", "device"))]
     assert sorted(spark_rows(back.select(*fields))) == sorted(spark_rows(typed.select(*fields)))
     assert jobs.quarantine_table(spark, jobs.IngestPaths.under(root)).count() == 0
+
+
+def test_streams_on_an_empty_landing_folder(spark):
+    land = tempfile.mkdtemp(prefix="land-")
+    spark.createDataFrame([], STREAM_EVENTS).write.mode("append").parquet(land)
+    assert jobs.running_user_totals(spark, land, tempfile.mkdtemp(prefix="totals-")).count() == 0
+    paths = jobs.IngestPaths.under(tempfile.mkdtemp(prefix="ingest-"))
+    assert jobs.ingest_events(spark, land, paths).count() == 0
+    assert jobs.quarantine_table(spark, paths).count() == 0
