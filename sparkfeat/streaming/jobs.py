@@ -103,17 +103,27 @@ def quarantine_table(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 TOTAL_COLUMNS = ["user_id", "events", "total_page_views", "avg_purchase", "last_business_ts"]
 
 
-def running_user_totals(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
+def running_user_totals(
+    spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, dedup_horizon: str | None = None
+) -> DataFrame:
     """Per-user totals over de-duplicated valid events, kept up to date as messages arrive.
 
     The stream de-duplicates on (msg_key, msg_value) and aggregates per user in the state store; every
     trigger appends the users whose totals changed to ``<root>/updates/batch_id=<b>``. The current table
     takes each user's row from the latest batch. Copies of a message carry the same fields, so the totals
     do not depend on which copy arrives first, nor on arrival order or lateness.
+
+    By default de-duplication is exact and remembers every distinct message. When redeliveries are known
+    to arrive within a bounded time of the first copy, ``dedup_horizon`` (for example ``"6 hours"``) bounds
+    that state: copies arriving within the horizon of each other (by broker arrival time, not event time)
+    are dropped and older entries are evicted. Late events are still counted.
     """
     stream = read_stream(spark, source, STREAM_EVENTS, files_per_trigger)
     decoded = ev.decode_events(stream, keep_raw=True).where(F.col("valid"))
-    unique = decoded.dropDuplicates(["msg_key", "msg_value"])
+    if dedup_horizon:
+        unique = decoded.withWatermark("broker_ts", dedup_horizon).dropDuplicatesWithinWatermark(["msg_key", "msg_value"])
+    else:
+        unique = decoded.dropDuplicates(["msg_key", "msg_value"])
     totals = unique.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("page_views").alias("total_page_views"),
@@ -133,15 +143,62 @@ TOTALS_SCHEMA = (
 )
 
 
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    folder = f"{root}/snapshots"
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [
+        int(s.getPath().getName().split("=", 1)[1])
+        for s in fs.listStatus(base)
+        if s.isDirectory() and s.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{s.getPath().getName()}/_SUCCESS"))
+    ]
+    return max(done) if done else None
+
+
+def _update_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows (as of their last batch) plus the update rows written after the snapshot."""
+    upto = _latest_snapshot(spark, root)
+    parts = []
+    if upto is not None:
+        snap = spark.read.schema(TOTALS_SCHEMA.replace(", batch_id int", "")).parquet(f"{root}/snapshots/upto={upto}")
+        parts.append(snap.withColumn("batch_id", F.lit(upto)))
+    if path_exists(spark, f"{root}/updates"):
+        updates = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/updates")
+        parts.append(updates if upto is None else updates.where(F.col("batch_id") > upto))
+    if not parts:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows
+
+
 def current_user_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's latest totals from the update log; empty before the first update."""
-    if not path_exists(spark, f"{root}/updates"):
-        return spark.createDataFrame([], TOTALS_SCHEMA).select(*TOTAL_COLUMNS)
-    updates = spark.read.parquet(f"{root}/updates")
-    latest = updates.groupBy("user_id").agg(F.max_by(F.struct(*TOTAL_COLUMNS[1:]), "batch_id").alias("t"))
+    """Each user's latest totals: the newest snapshot, overridden by updates written after it."""
+    rows = _update_rows(spark, root)
+    latest = rows.groupBy("user_id").agg(F.max_by(F.struct(*TOTAL_COLUMNS[1:]), "batch_id").alias("t"))
     return latest.select("user_id", "t.*")
 
 
+def compact_user_totals(spark: SparkSession, root: str) -> int | None:
+    """Write the current totals as ``<root>/snapshots/upto=<b>``, b the last batch written.
+
+    Later reads start from the snapshot and prune the update folders up to b by their ``batch_id``, so
+    read cost stops growing with the number of triggers. Nothing is deleted.
+    """
+    if not path_exists(spark, f"{root}/updates"):
+        return None
+    upto = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/updates").agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, root):
+        return upto
+    current_user_totals(spark, root).write.mode("errorifexists").parquet(f"{root}/snapshots/upto={upto}")
+    return upto
+
+
 SCORED_COLUMNS = ["request_id", "valid", "prediction", "confidence", "error"]
 
 

@@ -94,3 +94,26 @@ def test_streams_on_an_empty_landing_folder(spark):
     paths = jobs.IngestPaths.under(tempfile.mkdtemp(prefix="ingest-"))
     assert jobs.ingest_events(spark, land, paths).count() == 0
     assert jobs.quarantine_table(spark, paths).count() == 0
+
+
+def test_user_totals_with_a_dedup_horizon(spark, odd):
+    land = tempfile.mkdtemp(prefix="land-")
+    _split_into_files(spark, read_table(spark, odd, "stream_events"), land, 2)
+    totals = jobs.running_user_totals(spark, land, tempfile.mkdtemp(prefix="totals-"), dedup_horizon="30 days")
+    assert_matches_sql(totals.select(*jobs.TOTAL_COLUMNS), odd, events.STREAM_USER_TOTALS_SQL, rel=1e-6)
+
+
+def test_compacted_totals_equal_the_update_log(spark, odd):
+    land = tempfile.mkdtemp(prefix="land-")
+    root = tempfile.mkdtemp(prefix="totals-")
+    messages = read_table(spark, odd, "stream_events")
+    _split_into_files(spark, messages.where(F.col("kafka_partition") < 5), land, 2)
+    jobs.running_user_totals(spark, land, root, files_per_trigger=1)
+    first = jobs.compact_user_totals(spark, root)
+    assert first is not None and jobs.compact_user_totals(spark, root) == first
+    _split_into_files(spark, messages.where(F.col("kafka_partition") >= 5), land, 2)
+    totals = jobs.running_user_totals(spark, land, root, files_per_trigger=1)
+    assert_matches_sql(totals.select(*jobs.TOTAL_COLUMNS), odd, events.STREAM_USER_TOTALS_SQL, rel=1e-6)
+    jobs.compact_user_totals(spark, root)
+    again = jobs.current_user_totals(spark, root)
+    assert_matches_sql(again.select(*jobs.TOTAL_COLUMNS), odd, events.STREAM_USER_TOTALS_SQL, rel=1e-6)
