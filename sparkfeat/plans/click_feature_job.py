@@ -59,8 +59,9 @@ def run_click_feature_job(
     single task writes that user's rows alone. Cleaned clicks are staged once in the shared folder and feed every feature branch. Counts are
     observed while rows are written, and the input count comes from the Parquet footers.
     """
-    if qualified(spark, input_path) == qualified(spark, output_path):
-        raise ValueError("the output path must differ from the input path")
+    source, target = qualified(spark, input_path), qualified(spark, output_path)
+    if source == target or source.startswith(target + "/") or target.startswith(source + "/"):
+        raise ValueError("the output path must not be, contain or lie inside the input path")
     started = time.perf_counter()
     raw, rows_in = scan_parquet(spark, input_path, CLICK_LOG)
     features, rows_out = build_features(spark, raw, strategy)

@@ -91,6 +91,8 @@ def test_click_feature_job_equals_query(spark, sf001, tmp_path):
     assert placed.groupBy("user_id").agg(F.countDistinct("f").alias("n")).where(F.col("n") > 1).count() == 0
     with pytest.raises(ValueError):
         job.run_click_feature_job(spark, f"{sf001}/click_log.parquet", f"{sf001}/click_log.parquet")
+    with pytest.raises(ValueError):
+        job.run_click_feature_job(spark, f"{sf001}/click_log.parquet", sf001)
 
 
 def test_run_metrics_upsert_is_idempotent(spark, odd):
