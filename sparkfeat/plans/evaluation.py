@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkfeat.operators import metrics as mt
-from sparkfeat.operators import registry as rg
 from sparkfeat.sources.tables import read_table
 
 

@@ -9,7 +9,6 @@ interrupted update leaves the previous version readable, and older versions rema
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkfeat.operators.registry import run_metrics_upsert
 from sparkfeat.schemas import TRAINING_RUNS

@@ -5,7 +5,6 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from sparkfeat.operators import clean as cl
 from sparkfeat.operators import features as ft

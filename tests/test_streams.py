@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sparkfeat.plans import events, scoring, streams
-from sparkfeat.schemas import SCORING_REQUESTS, STREAM_EVENTS
+from sparkfeat.schemas import STREAM_EVENTS
 from sparkfeat.sources.tables import read_table
 from sparkfeat.streaming import jobs
 from tests.compare import assert_matches_sql, assert_same_rows, spark_rows
