@@ -161,9 +161,6 @@ def click_dimensions(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[F.min(f"{m}_min").alias(f"{m}_min") for m in MEASURES],
         *[F.max(f"{m}_max").alias(f"{m}_max") for m in MEASURES],
     )
-    categories = pairs.groupBy("product_category").agg(
-        F.sum("device_cat_click_count").alias("category_click_count")
-    )
     dictionary = dense_indexes(pairs, ENCODED_COLUMNS)
     devices_idx = dictionary.where(F.col("column") == "device_type").select(
         F.col("value").alias("device_type"), F.col("idx").alias("device_type_idx")
@@ -171,8 +168,13 @@ def click_dimensions(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     categories_idx = dictionary.where(F.col("column") == "product_category").select(
         F.col("value").alias("product_category"), F.col("idx").alias("product_category_idx")
     )
-    dims = pairs.select("device_type", "product_category", "device_cat_click_count")
-    dims = null_safe_join(dims, categories, ["product_category"])
+    per_category = Window.partitionBy("product_category")
+    dims = pairs.select(
+        "device_type",
+        "product_category",
+        "device_cat_click_count",
+        F.sum("device_cat_click_count").over(per_category).alias("category_click_count"),
+    )
     dims = null_safe_join(dims, devices_idx, ["device_type"])
     dims = null_safe_join(dims, categories_idx, ["product_category"])
     return dims, ranges
