@@ -17,6 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,9 +119,13 @@ def _node(found: np.ndarray) -> np.int64:
 
 
 def _deal(shards: int):
-    """Keys and nodes by shard. A key that occurs often in one task goes to its shard once; the other nodes are sure to share it."""
+    """Keys and nodes by shard.
 
-    def pack(nodes: list, keys: list) -> Iterator[pa.RecordBatch]:
+    Of equal sets, a task sends one. A key that occurs often in one task goes to its shard once; the other nodes that have
+    it are sure to share it, and go to shards of their own.
+    """
+
+    def pack(nodes: list, keys: list, flushed: int) -> Iterator[pa.RecordBatch]:
         node, key = np.repeat(np.array(nodes, np.int64), [len(k) for k in keys]), np.concatenate(keys)
         order = np.argsort(key, kind="stable")
         node, key = node[order], key[order]
@@ -129,22 +134,23 @@ def _deal(shards: int):
         shared = np.diff(np.append(head, len(key))) > 1
         rows = [(s, key[head][part].tobytes(), node[head][part].tobytes(), np.packbits(shared[part]).tobytes()) for s, part in B.shares(key[head], shards)]
         if again.any():
-            rows.append((-1 - int(key[0] >> np.uint64(2)), key[again].tobytes(), node[again].tobytes(), b""))
+            rows.append((-1 - (TaskContext.get().partitionId() << 16) - flushed, key[again].tobytes(), node[again].tobytes(), b""))
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.binary(), pa.binary(), pa.binary()), strict=True)], ["shard", "keys", "nodes", "shared"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, keys, held = [], [], 0
+        nodes, keys, held, flushed, seen = [], [], 0, 0, set()
         for batch in batches:
             for node, data in zip(batch["node"].to_pylist(), B.arrays(batch["keys"], np.uint64), strict=True):
-                if len(data):
+                if len(data) and node not in seen:
+                    seen.add(node)
                     nodes.append(node)
                     keys.append(data)
                     held += len(data)
                 if held >= FLUSH_KEYS:
-                    yield from pack(nodes, keys)
-                    nodes, keys, held = [], [], 0
+                    yield from pack(nodes, keys, flushed)
+                    nodes, keys, held, flushed, seen = [], [], 0, flushed + 1, set()
         if held:
-            yield from pack(nodes, keys)
+            yield from pack(nodes, keys, flushed)
 
     return run
 
@@ -154,8 +160,10 @@ def _shared_keys(table: pa.Table) -> pa.Table:
     keys, nodes = (np.concatenate(B.arrays(table[c], k)) for c, k in (("keys", np.uint64), ("nodes", np.int64)))
     if table["shard"][0].as_py() >= 0:
         known = np.concatenate([np.unpackbits(x, count=len(k)) for x, k in zip(B.arrays(table["shared"], np.uint8), B.arrays(table["keys"], np.uint64), strict=True)]).astype(bool)
-        order = np.argsort(keys)
+        order = np.lexsort((~known, nodes, keys))
         keys, nodes, known = keys[order], nodes[order], known[order]
+        fresh = np.concatenate([[True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])])
+        keys, nodes, known = keys[fresh], nodes[fresh], known[fresh]
         same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
         kept = same[1:] | same[:-1] | known
         keys, nodes = keys[kept], nodes[kept]
@@ -227,6 +235,11 @@ def _apart(bands: Bands):
     return run
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """The rows (one or two numbers each), to be sent to every executor if they are few."""
+    return F.broadcast(rows) if rows.count() <= SMALL_ROWS else rows
+
+
 def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8) -> DataFrame:
     """The group of similar documents that each document belongs to.
 
@@ -246,8 +259,7 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     nodes = stage_table(spark, nodes, "similar")
 
     total = signed.agg(F.coalesce(F.sum(F.octet_length("keys")), F.lit(0))).first()[0]
-    once = signed.where("size > 0").alias("s").join(nodes.alias("n"), F.expr("s.node = n.node and s.id <=> n.first")).select("s.node", "s.keys")
-    dealt = once.mapInArrow(_deal(B.power_of_two(2 * total / B.SHARD_BYTES)), "shard long, keys binary, nodes binary, shared binary")
+    dealt = signed.select("node", "keys").mapInArrow(_deal(B.power_of_two(2 * total / B.SHARD_BYTES)), "shard long, keys binary, nodes binary, shared binary")
     members = stage_table(spark, dealt.groupBy("shard").applyInArrow(_shared_keys, "key long, node long").distinct(), "similar")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -255,11 +267,12 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
         pairs = stage_table(spark, pairs, "similar")
         named = pairs.select("node").union(pairs.select("centre")).distinct()
         wanted = stage_table(spark, named.join(nodes, "node").select(F.col("first").alias("id")).distinct(), "similar")
-        few = F.broadcast(wanted) if wanted.count() <= SMALL_ROWS else wanted
+        few = _small(wanted)
         sets = texts.join(few, texts["id"].eqNullSafe(few["id"]), "left_semi").mapInArrow(_sets(width), "node long, found binary")
-        sets = stage_table(spark, sets.dropDuplicates(["node"]), "similar")
-        both = pairs.join(sets, "node").join(sets.select(F.col("node").alias("centre"), F.col("found").alias("centre_found")), "centre")
-        return stage_table(spark, both.select("node", "centre", "found", "centre_found").mapInArrow(_verify(bands), "node long, centre long"), "similar")
+        sets = stage_table(spark, sets, "similar")
+        centres = sets.join(_small(pairs.select("centre").distinct()), F.col("node") == F.col("centre"), "left_semi").groupBy(F.col("node").alias("centre")).agg(F.first("found").alias("centre_found"))
+        both = sets.join(_small(pairs), "node").join(centres, "centre")
+        return stage_table(spark, both.select("node", "centre", "found", "centre_found").mapInArrow(_verify(bands), "node long, centre long").distinct(), "similar")
 
     links, alone = None, members
     while True:
