@@ -44,33 +44,35 @@ def attach_model(rows: DataFrame, model: DataFrame, keep: list[str], features: l
 
 
 def _z(c: int, features: list[str]) -> Column:
-    terms = [F.try_element_at(F.col(f"weights_{c}"), F.lit(i + 1)) * F.col(x) for i, x in enumerate(features)]
-    return reduce(lambda a, b: a + b, terms, F.col(f"bias_{c}"))
+    """The score of class ``c`` divided by ``_scale``."""
+    terms = [F.try_element_at(F.col(f"weights_{c}"), F.lit(i + 1)) * (F.col(x) / F.col("_scale")) for i, x in enumerate(features)]
+    return reduce(lambda a, b: a + b, terms, F.col(f"bias_{c}") / F.col("_scale"))
 
 
 def with_probabilities(rows: DataFrame, keep: list[str], features: list[str] | None = None) -> DataFrame:
     """Add ``p_0``, ``p_1``, ``p_2`` to ``rows`` holding the model columns and the measurements.
 
-    Computed in three projections (scores, then probabilities) so that each score is evaluated once per
-    row and the generated code stays small. Probabilities are null when a measurement is null or NaN.
+    Both links are a softmax: of the scores, or of the logarithms of their logistic functions, so that no sum is ever
+    zero. Measurements near the largest double are scaled down first, so that no score overflows. Computed in successive
+    projections, so that each score is evaluated once per row and the generated code stays small. Probabilities are
+    null when a measurement is null or NaN.
     """
     features = features or MEASUREMENTS
     complete = reduce(lambda a, b: a & b, [F.col(x).isNotNull() & ~F.isnan(F.col(x)) for x in features])
-    scored = rows.select(*keep, "link", complete.alias("_complete"), *[_z(c, features).alias(f"_z{c}") for c in CLASSES])
-    shifted = scored.select(
-        *keep,
-        "link",
-        "_complete",
-        *[(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(f"_z{c}")))).alias(f"_s{c}") for c in CLASSES],
-        *[F.exp(F.col(f"_z{c}") - F.greatest(*[F.col(f"_z{k}") for k in CLASSES])).alias(f"_e{c}") for c in CLASSES],
-    )
-    s_sum = reduce(lambda a, b: a + b, [F.col(f"_s{c}") for c in CLASSES])
-    e_sum = reduce(lambda a, b: a + b, [F.col(f"_e{c}") for c in CLASSES])
-    probs = []
+    largest = F.greatest(F.lit(1.0), *[F.abs(F.col(x)) / F.lit(1e290) for x in features])
+    models = [m for m in MODEL_COLUMNS if m != "link"]
+    sized = rows.select(*keep, "link", *models, *features, complete.alias("_complete"), largest.alias("_scale"))
+    scored = sized.select(*keep, "link", "_complete", "_scale", *[_z(c, features).alias(f"_z{c}") for c in CLASSES])
+    logs = []
     for c in CLASSES:
-        p = F.when(F.col("link") == "ovr", F.col(f"_s{c}") / s_sum).when(F.col("link") == "softmax", F.col(f"_e{c}") / e_sum)
-        probs.append(F.when(F.col("_complete"), p).alias(f"p_{c}"))
-    return shifted.select(*keep, *probs)
+        z = F.col(f"_z{c}")
+        logistic = F.least(z, F.lit(0.0)) - F.log1p(F.exp(-F.abs(z * F.col("_scale")))) / F.col("_scale")
+        logs.append(F.when(F.col("link") == "ovr", logistic).when(F.col("link") == "softmax", z).alias(f"_l{c}"))
+    logged = scored.select(*keep, "_complete", "_scale", *logs)
+    top = F.greatest(*[F.col(f"_l{c}") for c in CLASSES])
+    shares = logged.select(*keep, "_complete", *[F.exp((F.col(f"_l{c}") - top) * F.col("_scale")).alias(f"_e{c}") for c in CLASSES])
+    total = reduce(lambda a, b: a + b, [F.col(f"_e{c}") for c in CLASSES])
+    return shares.select(*keep, *[F.when(F.col("_complete"), F.col(f"_e{c}") / total).alias(f"p_{c}") for c in CLASSES])
 
 
 def argmax3(p: list[Column]) -> tuple[Column, Column]:

@@ -250,7 +250,7 @@ def _with_group_aggregates(rows: DataFrame, strategy: str) -> DataFrame:
 
 
 def click_features(
-    clean: DataFrame, strategy: str = "window", distinct: bool = True, observation: Observation | None = None
+    clean: DataFrame, strategy: str = "join", distinct: bool = True, observation: Observation | None = None
 ) -> DataFrame:
     """The 18-column feature table over cleaned clicks; see the module docstring for ``strategy``.
 

@@ -29,7 +29,13 @@ SOLVER_FAMILY = {"liblinear": "ovr", "lbfgs": "multinomial", "newton-cg": "multi
 
 
 def merge_params(supplied: dict[str, str] | None) -> dict[str, str]:
-    return {**DEFAULT_PARAMS, **{k: str(v) for k, v in (supplied or {}).items()}}
+    """The defaults with the supplied values. Raises ValueError on an unknown name or solver."""
+    merged = {**DEFAULT_PARAMS, **{k: str(v) for k, v in (supplied or {}).items()}}
+    if unknown := merged.keys() - DEFAULT_PARAMS.keys():
+        raise ValueError(f"unknown hyperparameters: {sorted(unknown)}")
+    if merged["solver"] not in SOLVER_FAMILY:
+        raise ValueError(f"unknown solver {merged['solver']!r}")
+    return merged
 
 
 def _sign(key) -> F.Column:

@@ -142,6 +142,24 @@ def registry_state(events: DataFrame) -> DataFrame:
     return joined.select("model_name", "model_version", stage.alias("stage"), "run_id", "description")
 
 
+def registry_history(events: DataFrame) -> DataFrame:
+    """(model_name, model_version, stage, from_seq, to_seq): every unbroken period of a version in one stage.
+
+    A version that enters Staging or Production archives the other version of its model that holds the stage. ``to_seq``
+    is null for the period still running. The log is a control table: windows hold the events of one model.
+    """
+    staged = dedup_events(events).where(F.col("stage").isNotNull()).select(*MODEL_KEY, "stage", "seq")
+    by_stage = Window.partitionBy("model_name", "stage").orderBy("seq")
+    by_version = Window.partitionBy(*MODEL_KEY).orderBy("seq")
+    change = F.when(F.col("model_version") != F.lag("model_version").over(by_stage), F.col("seq"))
+    entered = staged.withColumn("_change", change).withColumn("_own_next", F.lead("seq").over(by_version))
+    pushed = entered.withColumn("_pushed", F.min("_change").over(by_stage.rowsBetween(1, Window.unboundedFollowing)))
+    archived = pushed.where(F.col("stage").isin("Staging", "Production") & (F.col("_pushed") < F.coalesce("_own_next", F.lit(2**63 - 1))))
+    moves = staged.unionByName(archived.select(*MODEL_KEY, F.lit("Archived").alias("stage"), F.col("_pushed").alias("seq")))
+    began = moves.withColumn("_before", F.lag("stage").over(by_version)).where(~F.col("stage").eqNullSafe(F.col("_before")))
+    return began.select(*MODEL_KEY, "stage", F.col("seq").alias("from_seq"), F.lead("seq").over(by_version).alias("to_seq"))
+
+
 def _numbered(events: DataFrame, registrations: DataFrame) -> DataFrame:
     """Number registrations per model after the greatest version already in the log (0 if none).
 
@@ -207,11 +225,11 @@ def promote_versions(events: DataFrame, requests: DataFrame) -> DataFrame:
     return joined.select("request_seq", "model_name", "model_version", accepted.alias("accepted"))
 
 
-def request_events(events: DataFrame, requests: DataFrame, default_model_type: str = "LogisticRegression") -> DataFrame:
+def request_events(events: DataFrame, requests: DataFrame, default_model_type: str = "LogisticRegression", keep_request: bool = False) -> DataFrame:
     """The log events that applying ``requests`` appends: one per registration and accepted promotion.
 
     New events are numbered after the log's greatest ``seq`` in request order. New versions are tagged with
-    the model type of the model's latest registration, or ``default_model_type`` for a new model.
+    the model type of the model's latest registration, or ``default_model_type`` for a new model. ``keep_request`` adds ``request_seq``.
     """
     ev = dedup_events(events)
     top = ev.agg(F.max("seq")).scalar()
@@ -260,6 +278,7 @@ def request_events(events: DataFrame, requests: DataFrame, default_model_type: s
         "description",
         "tags",
         "event_ts",
+        *(["request_seq"] if keep_request else []),
     )
 
 

@@ -53,6 +53,15 @@ def linear_model(weights: DataFrame, run_id: str | None = None) -> DataFrame:
     return models.where(F.col("run_id") == models.agg(F.min("run_id")).scalar())
 
 
+def known_model(weights: DataFrame, run_id: str | None = None) -> DataFrame:
+    """The row of :func:`linear_model`, read once. Raises ValueError if the run has no weights."""
+    model = linear_model(weights, run_id)
+    row = model.first()
+    if row is None:
+        raise ValueError(f"no stored weights for run {run_id!r}" if run_id else "no stored weights")
+    return weights.sparkSession.createDataFrame([row], model.schema)
+
+
 def score(rows: DataFrame, model: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``proba``, ``prediction`` and ``confidence`` to ``rows`` with a one-row ``model``."""
     joined = linear.attach_model(rows, model, keep)

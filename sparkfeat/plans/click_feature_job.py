@@ -16,6 +16,7 @@ import json
 import logging
 import time
 from dataclasses import asdict, dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def run_click_feature_job(
         rows_in=rows_in,
         rows_out=rows_out,
         rows_removed=removed,
-        pct_removed=round(100.0 * removed / rows_in, 2),
+        pct_removed=float(Decimal(str(100.0 * removed / rows_in)).quantize(Decimal("0.01"), ROUND_HALF_UP)),
         feature_rows=written.get["rows"],
         seconds=round(time.perf_counter() - started, 3),
     )

@@ -93,8 +93,8 @@ def _staged_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The 18-column feature table, group aggregates as window functions."""
-    return ft.click_features(_staged_clean(spark, folder), strategy="window")
+    """The 18-column feature table: totals of users and products are aggregated, then joined to their clicks."""
+    return ft.click_features(_staged_clean(spark, folder))
 
 
 def click_features_by_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkfeat.operators import registry as rg
+from sparkfeat.session import stage_table
 from sparkfeat.sources.tables import read_table
 
 
@@ -149,25 +151,33 @@ REGISTRY_UPDATE_JOB_SQL = registry_state_sql(f"""(
 def apply_registry_requests(spark: SparkSession, events: DataFrame, requests: DataFrame, log_path: str) -> DataFrame:
     """Append one event per accepted request to the registry log at ``log_path``; return the new state.
 
-    The log folder is append-only Parquet: the current events are written first when the folder is new,
-    then the new events are appended, so readers of the folder see whole events only. Rejected requests
-    are logged with their reason.
+    The log folder is append-only Parquet. A new folder starts with ``events``; later runs number versions and events
+    from the log itself. Each new event records its request, and refused requests go to ``<log_path>_rejected`` with their
+    reason, so that a request is applied or refused once, however often it is given.
     """
-    import logging
-
     from sparkfeat.sources.files import path_exists
 
-    new_events = rg.request_events(events, requests)
+    refused = f"{log_path}_rejected"
     if not path_exists(spark, log_path):
-        events.select(*new_events.columns).write.mode("errorifexists").parquet(log_path)
-    new_events.write.mode("append").parquet(log_path)
-    for row in rg.rejected_requests(events, requests).collect():
-        logging.getLogger("sparkfeat").warning(
-            "rejected request %s: %s version %s (%s)", row.request_seq, row.model_name, row.model_version, row.reason
-        )
+        columns = [c for c in rg.request_events(events, requests, keep_request=True).columns if c != "request_seq"]
+        events.select(*columns, F.lit(None).cast("long").alias("request_seq")).write.mode("errorifexists").parquet(log_path)
+    log = spark.read.parquet(log_path)
+    todo = requests.join(log.select("request_seq").where("request_seq is not null"), "request_seq", "left_anti")
+    if path_exists(spark, refused):
+        todo = todo.join(spark.read.parquet(refused).select("request_seq"), "request_seq", "left_anti")
+    todo = stage_table(spark, todo.select(*requests.columns), "registry")
+    if not todo.isEmpty():
+        new = stage_table(spark, rg.request_events(log, todo, keep_request=True), "registry")
+        rg.rejected_requests(log, todo).write.mode("append").parquet(refused)
+        new.write.mode("append").parquet(log_path)
     return rg.registry_state(spark.read.parquet(log_path))
 
 
+def registry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stage that each model version held, and the range of log events during which it held it."""
+    return rg.registry_history(read_table(spark, folder, "registry_events"))
+
+
 def registry_update_job(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
     """Apply pending registration and promotion requests and publish every version's resulting stage.
 

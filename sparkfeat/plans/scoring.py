@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sparkfeat.operators import scoring as sc
 from sparkfeat.plans.registry import registry_state_sql
 from sparkfeat.session import run_dir
-from sparkfeat.sources.files import write_parquet
 from sparkfeat.sources.tables import read_table
 
 
@@ -44,15 +43,12 @@ def score_request_table(
 ) -> DataFrame:
     """Score requests with run ``run_id``'s stored weights; write answers and rejects under ``output``.
 
-    The model is read once into a one-row DataFrame and broadcast to the tasks. Scored requests go to
-    ``<output>/answers`` and rejected ones, with their error, to ``<output>/rejects``.
+    The model is read once, before any request; a run without weights is an error. One pass writes all requests to
+    ``<output>/answers``, those scored under ``valid=true`` and those rejected, with their error, under ``valid=false``.
     """
-    model = sc.linear_model(weights, run_id)
-    scored = sc.score_requests(requests, model)
-    write_parquet(scored.where(F.col("valid")), f"{output}/answers")
-    write_parquet(scored.where(~F.col("valid")), f"{output}/rejects")
-    both = spark.read.parquet(f"{output}/answers").unionByName(spark.read.parquet(f"{output}/rejects"))
-    return both.select("request_id", "valid", "prediction", "confidence", "error")
+    scored = sc.score_requests(requests, sc.known_model(weights, run_id))
+    scored.write.mode("overwrite").partitionBy("valid").parquet(f"{output}/answers")
+    return spark.read.schema(scored.schema).parquet(f"{output}/answers").select("request_id", "valid", "prediction", "confidence", "error")
 
 
 def request_scoring_job(spark: SparkSession, folder: str, run_id: str | None = None, output: str | None = None) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkfeat.schemas import STREAM_EVENTS
 from sparkfeat.session import run_dir
 from sparkfeat.sources.tables import read_table, table_path
+from sparkfeat.streaming import events as ev
 from sparkfeat.streaming import jobs
 
 
@@ -26,3 +29,12 @@ def request_scoring_stream(spark: SparkSession, folder: str, run_id: str | None
         spark, table_path(folder, "scoring_requests"), read_table(spark, folder, "model_weights"),
         root or run_dir(spark, "request-stream"), run_id,
     )
+
+
+def publish_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the valid events as keyed messages to a landing folder, as a stream, and read all of the folder back."""
+    root = root or run_dir(spark, "published")
+    decoded = ev.decode_events(jobs.read_stream(spark, table_path(folder, "stream_events"), STREAM_EVENTS))
+    jobs.publish_events(decoded.where("valid"), landing=f"{root}/messages", checkpoint=f"{root}/_checkpoint")
+    landed = spark.read.schema(STREAM_EVENTS).parquet(f"{root}/messages")
+    return ev.decode_events(landed, keep_raw=True).select(F.lit("ml_stream").alias("topic"), "msg_key", *ev.EVENT_FIELDS)

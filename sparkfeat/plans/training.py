@@ -119,11 +119,11 @@ def logistic_multinomial(spark: SparkSession, folder: str, c: float = 1.0) -> Da
     return md.fit_logistic_multinomial(_scaled(spark, folder), c)
 
 
-def _fit(train: DataFrame, family: str, c: float) -> DataFrame:
+def _fit(train: DataFrame, family: str, c: float, max_iter: int = 500) -> DataFrame:
     if family == "ovr":
-        return md.fit_logistic_ovr(train, c)
+        return md.fit_logistic_ovr(train, c, max_iter=max_iter)
     if family == "multinomial":
-        return md.fit_logistic_multinomial(train, c)
+        return md.fit_logistic_multinomial(train, c, max_iter=max_iter)
     raise ValueError(f"unknown model family {family!r}")
 
 
@@ -189,9 +189,9 @@ def train_logistic(
     prepared = preprocess_versioned(spark, samples, store)
     split = lb.train_test_split(prepared.rows, seed).persist()
     params = md.merge_params(hyperparams)
-    family = md.SOLVER_FAMILY.get(params["solver"], "ovr")
+    family = md.SOLVER_FAMILY[params["solver"]]
     run_id = uuid.uuid4().hex
-    coefficients = _fit(split.where(F.col("split") == "train"), family, float(params["C"]))
+    coefficients = _fit(split.where(F.col("split") == "train"), family, float(params["C"]), int(params["max_iter"]))
     weights = md.as_stored_weights(coefficients, run_id, LINK[family])
     model_path = store.model_path(run_id)
     weights.write.mode("errorifexists").parquet(model_path)

@@ -104,7 +104,7 @@ TOTAL_COLUMNS = ["user_id", "events", "total_page_views", "avg_purchase", "last_
 
 
 def running_user_totals(
-    spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, dedup_horizon: str | None = None
+    spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per-user totals over de-duplicated valid events, kept up to date as messages arrive.
 
@@ -113,17 +113,12 @@ def running_user_totals(
     takes each user's row from the latest batch. Copies of a message carry the same fields, so the totals
     do not depend on which copy arrives first, nor on arrival order or lateness.
 
-    By default de-duplication is exact and remembers every distinct message. When redeliveries are known
-    to arrive within a bounded time of the first copy, ``dedup_horizon`` (for example ``"6 hours"``) bounds
-    that state: copies arriving within the horizon of each other (by broker arrival time, not event time)
-    are dropped and older entries are evicted. Late events are still counted.
+    De-duplication is exact and remembers a digest of every distinct message.
     """
     stream = read_stream(spark, source, STREAM_EVENTS, files_per_trigger)
     decoded = ev.decode_events(stream, keep_raw=True).where(F.col("valid"))
-    if dedup_horizon:
-        unique = decoded.withWatermark("broker_ts", dedup_horizon).dropDuplicatesWithinWatermark(["msg_key", "msg_value"])
-    else:
-        unique = decoded.dropDuplicates(["msg_key", "msg_value"])
+    identity = F.sha2(F.to_json(F.struct("msg_key", "msg_value")), 256)
+    unique = decoded.withColumn("message", identity).drop("msg_key", "msg_value").dropDuplicates(["message"])
     totals = unique.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("page_views").alias("total_page_views"),
@@ -211,11 +206,11 @@ def score_request_stream(
     Scoring is stateless, so the Parquet file sink (exactly-once through its commit log) appends answers
     and rejects to ``<root>/answers``. The model is read once and joined by broadcast to every batch.
     """
-    model = sc.linear_model(weights, run_id)
+    model = sc.known_model(weights, run_id)
     stream = read_stream(spark, requests_source, SCORING_REQUESTS, files_per_trigger)
     scored = sc.score_requests(stream, model)
     _run(scored.writeStream.format("parquet").option("path", f"{root}/answers"), f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/answers").select(*SCORED_COLUMNS)
+    return spark.read.schema(scored.schema).parquet(f"{root}/answers").select(*SCORED_COLUMNS)
 
 
 PRODUCER_OPTIONS = {

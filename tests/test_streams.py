@@ -96,10 +96,14 @@ def test_streams_on_an_empty_landing_folder(spark):
     assert jobs.quarantine_table(spark, paths).count() == 0
 
 
-def test_user_totals_with_a_dedup_horizon(spark, odd):
-    land = tempfile.mkdtemp(prefix="land-")
-    _split_into_files(spark, read_table(spark, odd, "stream_events"), land, 2)
-    totals = jobs.running_user_totals(spark, land, tempfile.mkdtemp(prefix="totals-"), dedup_horizon="30 days")
+def test_an_older_message_that_lands_later_counts(spark, odd):
+    land, root = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="totals-")
+    messages = read_table(spark, odd, "stream_events")
+    newest = messages.agg(F.max("broker_ts")).first()[0]
+    _split_into_files(spark, messages.where(F.col("broker_ts") == newest), land, 1)
+    jobs.running_user_totals(spark, land, root)
+    _split_into_files(spark, messages.where(F.col("broker_ts") < newest), land, 1)
+    totals = jobs.running_user_totals(spark, land, root)
     assert_matches_sql(totals.select(*jobs.TOTAL_COLUMNS), odd, events.STREAM_USER_TOTALS_SQL, rel=1e-6)
 
 
