@@ -28,7 +28,7 @@ from sparkfeat.session import stage_table
 from sparkfeat.sources.tables import table_path
 
 FLUSH_KEYS = 1 << 21
-SKETCH_WORDS = 16  # of the sketch by which any two sets are compared
+SKETCH_WORDS = 16  # of the sketch by which two sets are compared, at least
 SMALL_ROWS = 1 << 21  # ids that are sent to every executor at most: 16 MB
 
 
@@ -106,12 +106,27 @@ def _signatures(width: int, bands: Bands):
 
 
 def _sketch(found: np.ndarray) -> np.ndarray:
-    """Bits flipped by the elements: two sketches differ in no more bits than their sets in elements."""
-    out = np.zeros(SKETCH_WORDS, np.uint64)
-    np.bitwise_xor.at(out, (found >> np.uint64(6)) % np.uint64(SKETCH_WORDS), np.uint64(1) << (found & np.uint64(63)))
+    """Bits flipped by the elements: two sketches differ in no more bits than their sets in elements.
+
+    There are more bits than elements, so that they tell large sets apart too.
+    """
+    size = max(SKETCH_WORDS, B.power_of_two(len(found) / 32))
+    out = np.zeros(size, np.uint64)
+    np.bitwise_xor.at(out, (found >> np.uint64(6)) % np.uint64(size), np.uint64(1) << (found & np.uint64(63)))
     return out
 
 
+def _fold(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch that the same set has in ``size`` words, a power of two."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
+
+
+def _bits(a: np.ndarray, b: np.ndarray) -> int:
+    """In how many bits two sketches differ, at the size of the smaller one."""
+    size = min(len(a), len(b))
+    return int(np.bitwise_count(_fold(a, size) ^ _fold(b, size)).sum())
+
+
 def _node(found: np.ndarray) -> np.int64:
     """What equal sets are known by."""
     with np.errstate(over="ignore"):
@@ -185,8 +200,8 @@ def _near(bands: Bands):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                a, b = (np.concatenate(B.arrays(batch[c], np.uint64)).reshape(-1, SKETCH_WORDS) for c in ("sketch", "centre_sketch"))
-                yield batch.select(["node", "centre"]).filter(pa.array(_allowed(bands, np.bitwise_count(a ^ b).sum(1), batch["size"].to_numpy() + batch["centre_size"].to_numpy())))
+                bits = np.array([_bits(a, b) for a, b in zip(*(B.arrays(batch[c], np.uint64) for c in ("sketch", "centre_sketch")), strict=True)])
+                yield batch.select(["node", "centre"]).filter(pa.array(_allowed(bands, bits, batch["size"].to_numpy() + batch["centre_size"].to_numpy())))
 
     return run
 
@@ -211,25 +226,32 @@ def _verify(bands: Bands):
 
 
 def _apart(bands: Bands):
-    """Pairs of a group that lie in different components and whose sketches are near."""
-
-    def run(table: pa.Table) -> pa.Table:
-        key, root, node, size = (table[c].to_numpy() for c in ("key", "root", "node", "size"))
+    """Pairs of a group that lie in different components and whose sketches are near at their least size."""
+
+    def run(table: pa.Table, nodes: pa.Table) -> pa.Table:
+        """``nodes`` holds the size and the sketch of each node of the part once."""
+        known, size = nodes["node"].to_numpy(), nodes["size"].to_numpy()
+        sketches = B.arrays(nodes["sketch"], np.uint64)
+        rank = np.argsort(known)
+        key, root = table["key"].to_numpy(), table["root"].to_numpy()
+        node = rank[np.searchsorted(known, table["node"].to_numpy(), sorter=rank)]
         order = np.argsort(key, kind="stable")
-        key, root, node, size = key[order], root[order], node[order], size[order]
-        sketch = np.concatenate(B.arrays(table["sketch"], np.uint64)).reshape(-1, SKETCH_WORDS)[order]
-        cuts = np.append(np.flatnonzero(np.diff(key, prepend=key[0] - 1)), len(key))
-        left, right = [], []
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+        key, root, node = key[order], root[order], node[order]
+        cuts = np.append(np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])), len(key)).tolist()
+        short = np.array([_fold(x, SKETCH_WORDS) for x in sketches])
+        found = [np.zeros(0, np.int64)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             step = max(1, (1 << 15) // (b - a))
             for i in range(a, b, step):
                 j = min(i + step, b)
-                bits = np.bitwise_count(sketch[i:j, None] ^ sketch[None, i:b]).sum(2)
-                near = _allowed(bands, bits, size[i:j, None] + size[None, i:b]) & (root[i:j, None] != root[None, i:b])
-                x, y = np.nonzero(near)
-                left.append(node[i + x])
-                right.append(node[i + y])
-        x, y = np.concatenate(left), np.concatenate(right)
+                bits = np.bitwise_count(short[node[i:j], None] ^ short[None, node[i:b]]).sum(2)
+                near = _allowed(bands, bits, size[node[i:j], None] + size[None, node[i:b]])
+                x, y = np.nonzero(near & (root[i:j, None] != root[None, i:b]))
+                found.append(np.minimum(node[i + x], node[i + y]) * len(known) + np.maximum(node[i + x], node[i + y]))
+                if len(found) > 5000:
+                    found = [np.unique(np.concatenate(found))]
+        x, y = np.divmod(np.unique(np.concatenate(found)), len(known))
+        x, y = known[x], known[y]
         return pa.table({"node": np.maximum(x, y), "centre": np.minimum(x, y)})
 
     return run
@@ -274,14 +296,18 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
         both = sets.join(_small(pairs), "node").join(centres, "centre")
         return stage_table(spark, both.select("node", "centre", "found", "centre_found").mapInArrow(_verify(bands), "node long, centre long").distinct(), "similar")
 
+    def near(pairs: DataFrame) -> DataFrame:
+        """The pairs whose whole sketches are near."""
+        one = _small(stage_table(spark, pairs, "similar")).join(nodes.select("node", "size", "sketch"), "node")
+        both = one.join(nodes.select(F.col("node").alias("centre"), F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch")), "centre")
+        return both.select("node", "centre", "size", "sketch", "centre_size", "centre_sketch").mapInArrow(_near(bands), "node long, centre long")
+
     links, alone = None, members
     while True:
         popular = alone.groupBy("node").agg(F.count("*").alias("known"))
         centres = alone.join(popular, "node").groupBy("key").agg(F.max(F.struct("known", "node")).alias("top"), F.count("*").alias("n")).where("n > 1").select("key", F.col("top.node").alias("centre"))
         tried = stage_table(spark, alone.join(centres, "key").where("node != centre"), "similar")
-        one = tried.select("node", "centre").distinct().join(nodes.select("node", "size", "sketch"), "node")
-        both = one.join(nodes.select(F.col("node").alias("centre"), F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch")), "centre")
-        found = verified(both.select("node", "centre", "size", "sketch", "centre_size", "centre_sketch").mapInArrow(_near(bands), "node long, centre long"))
+        found = verified(near(tried.select("node", "centre").distinct()))
         links = found if links is None else links.unionByName(found)
         alone = stage_table(spark, tried.join(found, ["node", "centre"], "left_anti").select("key", "node"), "similar")
         if 8 * found.count() <= tried.select("node").distinct().count():
@@ -291,8 +317,11 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     split = rooted.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("n")).where("a != b and n > 2").select("key")
     apart = stage_table(spark, rooted.join(split, "key"), "similar")
     parts = 1 + apart.count() // (1 << 16)
-    near = apart.join(nodes.select("node", "size", "sketch"), "node").groupBy(F.pmod("key", F.lit(parts)).alias("part")).applyInArrow(_apart(bands), "node long, centre long")
-    links = links.unionByName(verified(near.distinct()))
+    apart = apart.withColumn("part", F.pmod("key", F.lit(parts)))
+    described = stage_table(spark, apart.select("part", "node").distinct().join(nodes.select("node", "size", "sketch"), "node"), "similar")
+    # little data but much work: a fixed number of tasks, which aren't merged
+    close = apart.repartition(parts, "part").groupBy("part").cogroup(described.repartition(parts, "part").groupBy("part")).applyInArrow(_apart(bands), "node long, centre long")
+    links = links.unionByName(verified(near(close.distinct())))
 
     groups = nodes.join(components(links.toDF("a", "b")), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
