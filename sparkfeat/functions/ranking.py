@@ -20,12 +20,6 @@ def string_order_bucket(value: Column) -> Column:
     return F.when(value.isNull(), F.lit(-1)).otherwise(F.ascii(value))
 
 
-def dense_index(values: DataFrame, column: str, index_name: str = "idx") -> DataFrame:
-    """Zero-based index of each distinct string in ``column``: byte order, null first, no gaps."""
-    ranked = dense_indexes(values, [column])
-    return ranked.select("value", F.col("idx").alias(index_name))
-
-
 def dense_indexes(values: DataFrame, columns: list[str]) -> DataFrame:
     """(column, value, idx) for several string columns at once, each ranked on its own.
 

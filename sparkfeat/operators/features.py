@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from sparkfeat.functions.ranking import dense_indexes
 from sparkfeat.functions.scalars import scalars
 from sparkfeat.functions.time import utc_wall_clock
+from sparkfeat.session import stage_table
 
 MEASURES = ["click_duration", "page_views", "purchase_amt"]
 """Click measures that are min-max scaled."""
@@ -56,10 +57,6 @@ FEATURE_COLUMNS = [
 ENCODED_COLUMNS = ["device_type", "product_category"]
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join where null keys match null keys; the key columns appear once, from ``left``."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
@@ -149,7 +146,8 @@ def click_dimensions(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns the dimension table (device_type, product_category, device_cat_click_count,
     category_click_count, device_type_idx, product_category_idx) and the one-row global ranges
-    (``<m>_min``/``<m>_max`` of every measure), both derived from that aggregate.
+    (``<m>_min``/``<m>_max`` of every measure), both derived from that aggregate. It is written to the
+    shared folder once: the clicks are read once for it, and Spark plans the joins by its real size.
     """
     range_aggs = []
     for m in MEASURES:
@@ -157,6 +155,7 @@ def click_dimensions(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = clean.groupBy("device_type", "product_category").agg(
         F.count("click_ts").alias("device_cat_click_count"), *range_aggs
     )
+    pairs = stage_table(clean.sparkSession, pairs, "click-dimensions")
     ranges = pairs.agg(
         *[F.min(f"{m}_min").alias(f"{m}_min") for m in MEASURES],
         *[F.max(f"{m}_max").alias(f"{m}_max") for m in MEASURES],

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfeat.session import stage_table
+
 CLASSES = [0, 1, 2]
-AUC_BUCKETS = 1024
-"""Score buckets for exact AUC: negatives below a score are counted per bucket, then inside one bucket."""
 
 
 def _runs(scores: DataFrame, run: str) -> DataFrame:
@@ -35,95 +35,84 @@ def confusion_counts(scores: DataFrame, run: str = "run_id") -> DataFrame:
     return scores.groupBy(run, "split", "label", "prediction").agg(F.count(F.lit(1)).alias("samples"))
 
 
+def _count_metrics(scores: DataFrame, run: str) -> DataFrame:
+    """Accuracy, macro F1 and train loss of every run, all from its confusion counts: one scan of the scores."""
+    n, hit, test = F.col("samples"), F.col("label") == F.col("prediction"), F.col("split") == "test"
+    train, known = F.col("split") == "train", (F.col("label") == F.col("prediction")).isNotNull()
+    miss = F.when(test & ~hit, n).otherwise(0)
+    as_label = {
+        "cls": F.col("label"),
+        "tp": F.when(test & hit, n).otherwise(0),
+        "fp": F.lit(0).cast("long"),
+        "fn": miss,
+        "tested": F.when(test & known, n).otherwise(0),
+        "trained": F.when(train & known, n).otherwise(0),
+        "loss": F.when(train & known, n * F.pow((F.col("prediction") - F.col("label")).cast("double"), 2)).otherwise(0.0),
+    }
+    nothing = {"tp": F.lit(0).cast("long"), "fn": F.lit(0).cast("long"), "tested": F.lit(0).cast("long"), "trained": F.lit(0).cast("long"), "loss": F.lit(0.0)}
+    as_prediction = nothing | {"cls": F.col("prediction"), "fp": miss}
+    entries = F.array(*[F.struct(*[e[k].alias(k) for k in as_label]) for e in (as_label, as_prediction)])
+    cells = confusion_counts(scores, run).select(run, F.explode(entries).alias("e")).select(run, "e.*")
+    per_class = cells.groupBy(run, "cls").agg(*[F.sum(k).alias(k) for k in as_label if k != "cls"])
+    f1 = F.try_divide(2.0 * F.col("tp"), 2.0 * F.col("tp") + F.col("fp") + F.col("fn"))
+    return per_class.groupBy(run).agg(
+        F.try_divide(F.sum("tp"), F.sum("tested")).alias("accuracy"),
+        F.avg(f1).alias("f1_macro"),
+        F.try_divide(F.sum("loss"), F.sum("trained")).alias("train_loss"),
+    )
+
+
 def f1_macro(scores: DataFrame, run: str = "run_id") -> DataFrame:
     """Unweighted mean over classes seen as a label or a prediction of 2TP / (2TP + FP + FN), test rows."""
-    cells = (
-        scores.where(F.col("split") == "test")
-        .groupBy(run, "label", "prediction")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    hit = F.col("label") == F.col("prediction")
-    contributions = cells.select(
-        run,
-        F.explode(
-            F.array(
-                F.struct(
-                    F.col("label").alias("cls"),
-                    F.when(hit, F.col("n")).otherwise(0).alias("tp"),
-                    F.lit(0).cast("long").alias("fp"),
-                    F.when(~hit, F.col("n")).otherwise(0).alias("fn"),
-                ),
-                F.struct(
-                    F.col("prediction").alias("cls"),
-                    F.lit(0).cast("long").alias("tp"),
-                    F.when(~hit, F.col("n")).otherwise(0).alias("fp"),
-                    F.lit(0).cast("long").alias("fn"),
-                ),
-            )
-        ).alias("c"),
-    ).select(run, "c.*")
-    per_class = contributions.groupBy(run, "cls").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"))
-    f1 = (2.0 * F.col("tp")) / (2.0 * F.col("tp") + F.col("fp") + F.col("fn"))
-    per_run = per_class.groupBy(run).agg(F.avg(f1).alias("f1_macro"))
-    return _runs(scores, run).join(per_run, run, "left")
+    return _count_metrics(scores, run).select(run, "f1_macro")
 
 
-def auc_ovr(scores: DataFrame, run: str = "run_id", classes: list[int] | None = None) -> DataFrame:
-    """Mean over classes of the one-vs-rest ROC AUC on test rows, ties counting one half.
+def score_ranges(scores: DataFrame, run: str = "run_id", classes: list[int] | None = None) -> DataFrame:
+    """Positives ``p`` and negatives ``q`` of every distinct test score of a run and class, staged in sorted ranges.
 
-    AUC_c = sum over positives of (negatives scoring lower + half the negatives scoring equal) / (P N).
-    Scores are first counted per distinct value. Negatives below a score are the negatives of all lower
-    buckets (a window over at most ``AUC_BUCKETS`` rows per run and class) plus the lower scores of the same
-    bucket, so no window ever holds all rows of a large run. Null when a class lacks positives or negatives.
+    Spark picks the bounds of the ranges (``bucket``) from the scores themselves, so that they hold about as many
+    distinct scores each, however close to 0 and 1 a confident classifier puts them.
     """
     classes = classes or CLASSES
-    test = scores.where(F.col("split") == "test")
-    exploded = test.select(
-        run,
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("cls"), F.try_element_at(F.col("proba"), F.lit(c + 1)).alias("score"), (F.col("label") == c).alias("pos")) for c in classes])
-        ).alias("e"),
-    ).select(run, "e.*")
-    per_score = exploded.groupBy(run, "cls", "score").agg(
+    each = [F.struct(F.lit(c).alias("cls"), F.try_element_at("proba", F.lit(c + 1)).alias("score"), (F.col("label") == c).alias("pos")) for c in classes]
+    exploded = scores.where(F.col("split") == "test").select(run, F.explode(F.array(*each)).alias("e")).select(run, "e.*")
+    counted = exploded.where("score is not null").groupBy(run, "cls", "score").agg(
         F.count_if(F.col("pos")).alias("p"), F.count_if(~F.col("pos")).alias("q")
     )
-    per_score = per_score.withColumn("bucket", F.floor(F.col("score") * AUC_BUCKETS))
-    per_bucket = per_score.groupBy(run, "cls", "bucket").agg(F.sum("q").alias("bq"))
-    lower_buckets = per_bucket.select(
-        run,
-        "cls",
-        "bucket",
-        F.coalesce(
-            F.sum("bq").over(Window.partitionBy(run, "cls").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("q_before_bucket"),
-    )
-    within = per_score.withColumn(
-        "q_below_in_bucket",
-        F.coalesce(
-            F.sum("q").over(Window.partitionBy(run, "cls", "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
+    ranged = counted.repartitionByRange(run, "cls", "score").withColumn("bucket", F.spark_partition_id())
+    return stage_table(scores.sparkSession, ranged, "score-ranges")
+
+
+def _auc(scores: DataFrame, run: str, classes: list[int]) -> DataFrame:
+    per_score = score_ranges(scores, run, classes)
+    before = Window.partitionBy(run, "cls").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    lower = per_score.groupBy(run, "cls", "bucket").agg(F.sum("q").alias("_q")).select(
+        run, "cls", "bucket", F.coalesce(F.sum("_q").over(before), F.lit(0)).alias("q_before_bucket")
     )
-    joined = within.join(lower_buckets, [run, "cls", "bucket"])
+    inside = Window.partitionBy(run, "cls", "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    within = per_score.withColumn("q_below_in_bucket", F.coalesce(F.sum("q").over(inside), F.lit(0)))
     credit = F.col("p") * (F.col("q_before_bucket") + F.col("q_below_in_bucket") + 0.5 * F.col("q"))
-    per_class = joined.groupBy(run, "cls").agg(
+    per_class = within.join(lower, [run, "cls", "bucket"]).groupBy(run, "cls").agg(
         F.sum(credit).alias("credit"), F.sum("p").alias("P"), F.sum("q").alias("N")
     )
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("credit") / (F.col("P") * F.col("N")))
-    per_run = per_class.groupBy(run).agg(
-        F.avg(auc).alias("_avg"), F.count(auc).alias("_defined")
-    ).select(run, F.when(F.col("_defined") == len(classes), F.col("_avg")).alias("auc_ovr"))
-    return _runs(scores, run).join(per_run, run, "left")
+    per_run = per_class.groupBy(run).agg(F.avg(auc).alias("_avg"), F.count(auc).alias("_defined"))
+    return per_run.select(run, F.when(F.col("_defined") == len(classes), F.col("_avg")).alias("auc_ovr"))
+
+
+def auc_ovr(scores: DataFrame, run: str = "run_id", classes: list[int] | None = None) -> DataFrame:
+    """Mean over classes of the one-vs-rest ROC AUC on test rows, ties counting one half.
+
+    AUC_c = sum over positives of (negatives scoring lower + half the negatives scoring equal) / (P N).
+    Negatives below a score are those of all lower :func:`score_ranges` plus the lower scores of its own range, so
+    no window holds all rows of a large run. Null when a class lacks positives or negatives.
+    """
+    return _runs(scores, run).join(_auc(scores, run, classes or CLASSES), run, "left")
 
 
 def evaluate_runs(scores: DataFrame, run: str = "run_id", places: int = 4) -> DataFrame:
     """Accuracy, macro F1, one-vs-rest AUC and train loss per run, rounded half-to-even to ``places``."""
-    simple = scores.groupBy(run).agg(
-        F.avg(F.when(F.col("split") == "test", (F.col("label") == F.col("prediction")).cast("double"))).alias("accuracy"),
-        F.avg(F.when(F.col("split") == "train", F.pow((F.col("prediction") - F.col("label")).cast("double"), 2))).alias("train_loss"),
-    )
-    out = simple.join(f1_macro(scores, run), run).join(auc_ovr(scores, run), run)
+    out = _count_metrics(scores, run).join(_auc(scores, run, CLASSES), run, "left")
     return out.select(
         run,
         F.bround("accuracy", places).alias("accuracy"),

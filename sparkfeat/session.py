@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,16 +33,6 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/sparkfeat/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/sparkfeat/rdd-checkpoints")
-
-
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", None) or os.environ.get("TZ", "UTC")
-
-
 def stage_table(spark: SparkSession, df, purpose: str):
     """Write ``df`` as Parquet to a new folder under :func:`shared_dir` and return a reader of it.
 

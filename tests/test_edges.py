@@ -4,11 +4,13 @@ import datetime as dt
 import math
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sparkfeat.functions import json_values as jv
 from sparkfeat.functions.time import format_utc, parse_utc, utc_wall_clock
+from sparkfeat.operators import metrics as mt
 from sparkfeat.operators import models, registry, scoring
 from sparkfeat.plans import registry as registry_plans
 from sparkfeat.plans import streams
@@ -92,3 +94,28 @@ def test_published_events_come_back_unchanged(spark, odd):
     back = streams.publish_events(spark, odd).select(*events.EVENT_FIELDS)
     assert sent.exceptAll(back).isEmpty() and back.exceptAll(sent).isEmpty()
     assert TABLES["stream_events"]["msg_key"]
+
+
+def test_auc_of_scores_packed_at_both_ends(spark):
+    """Confident scores are spread over ranges of like size, and the result equals a plain count."""
+    rows = []
+    for i in range(4000):
+        label = i % 3
+        gap = 1e-9 * (1 + i * 7919 % 4001)
+        proba = [gap / 2] * 3
+        proba[label if i % 11 else (label + 1) % 3] = 1 - gap
+        rows.append(("a", "test", label, label, proba))
+    scores = spark.createDataFrame(rows, "run_id string, split string, label int, prediction int, proba array<double>")
+
+    def plain(c):
+        good = np.array([r[4][c] for r in rows if r[2] == c])[:, None]
+        bad = np.array([r[4][c] for r in rows if r[2] != c])[None]
+        return ((good > bad) + 0.5 * (good == bad)).mean()
+
+    assert mt.auc_ovr(scores).first().auc_ovr == pytest.approx(np.mean([plain(c) for c in range(3)]), abs=1e-12)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in mt.score_ranges(scores).groupBy("bucket").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
