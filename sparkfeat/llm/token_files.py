@@ -158,14 +158,14 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, id: str = "doc
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(len(batch)):
-            names = batch["doc_ids"][i].values
+            names, first = batch["doc_ids"][i].values, batch["first"][i].as_py()
             lengths = arrays(batch["lengths"].slice(i, 1), np.uint32)[0].astype(np.int64)
             ids = np.concatenate(list(decode_row(batch["symbols"][i].as_py(), batch["share"][i].as_py(), batch["blocks"][i].as_py())))
             stops = np.cumsum(lengths)
             raw = memoryview(ids.astype("<u4").tobytes())
             for a in range(0, len(names), 1000):  # a few megabytes at a time
                 spans = list(zip((stops - lengths)[a : a + 1000].tolist(), stops[a : a + 1000].tolist(), strict=True))
-                yield pa.record_batch({"part": pa.repeat(batch["part"][i], len(spans)), "seq": pa.repeat(batch["seq"][i], len(spans)), "id": names.slice(a, 1000), "before": [x for x, _ in spans], "ids": pa.array([raw[4 * x : 4 * y] for x, y in spans], pa.binary())})
+                yield pa.record_batch({"id": names.slice(a, 1000), "start": [first + x for x, _ in spans], "ids": pa.array([raw[4 * x : 4 * y] for x, y in spans], pa.binary())})
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -180,8 +180,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     inside = Window.partitionBy("part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select("part", "seq", F.coalesce(F.sum("n").over(inside), F.lit(0)).alias("inside"))
     starts = before.join(spark.createDataFrame(offsets, "part int, first long"), "part").select("part", "seq", (F.col("first") + F.col("inside")).alias("first"))
-    found = rows.mapInArrow(_read, f"part int, seq long, id {kind}, before long, ids binary")
-    return found.join(starts, ["part", "seq"]).select("id", (F.col("first") + F.col("before")).alias("start"), "ids")
+    placed = rows.join(starts, ["part", "seq"])  # coded rows are moved, if any: the ids are many times larger
+    return placed.mapInArrow(_read, f"id {kind}, start long, ids binary")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
