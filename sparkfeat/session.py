@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,6 +42,23 @@ def stage_table(spark: SparkSession, df, purpose: str):
     lineage is cut (a lost executor re-reads files instead of recomputing shuffles), every branch scans
     only the columns it needs, and later plans stay small.
     """
-    path = f"{run_dir(spark, purpose)}/table"
+    return _staged(spark, df, f"{run_dir(spark, purpose)}/table")
+
+
+def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that stages a table like :func:`stage_table` until the block ends, then remove these tables.
+
+    For steps that read a lot and leave little: what outlives the block must be computed and written inside it.
+    """
+    folder = run_dir(spark, purpose)
+    try:
+        yield lambda df: _staged(spark, df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)  # made above, under a name of its own
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

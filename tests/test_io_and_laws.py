@@ -1,5 +1,7 @@
 """Sources, sinks, partitioning and merge laws."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from sparkfeat.operators import registry as rg
 from sparkfeat.plans import click_feature_job as job
 from sparkfeat.plans import clicks, evaluation, io, labelled, registry
 from sparkfeat.schemas import CLICK_LOG
+from sparkfeat.session import scratch, stage_table
 from sparkfeat.sources import files
 from sparkfeat.sources.tables import read_table, scan_parquet
 from tests.compare import assert_matches_sql, spark_rows
@@ -179,3 +182,14 @@ def test_run_table_upsert_writes_versions(spark, odd, tmp_path):
     original = RunTable(spark, path)
     assert spark.read.parquet(f"{path}/version=1").count() == read_table(spark, odd, "training_runs").count()
     assert original.read().count() == read_table(spark, odd, "training_runs").count()
+
+
+def test_scratch_tables_go_and_others_stay(spark):
+    with pytest.raises(KeyError), scratch(spark, "scratch-test") as stage:
+        held = stage(spark.range(5))
+        left = stage_table(spark, held.where("id > 2"), "scratch-test")
+        folder = os.path.dirname(held.inputFiles()[0]).removeprefix("file://")
+        assert os.path.isdir(folder)
+        raise KeyError
+    assert not os.path.exists(os.path.dirname(folder))
+    assert left.count() == 2
