@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfeat.session import stage_table
-
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(node, root) for every node of the undirected ``edges`` (a, b): root is the smallest node that it reaches.
 
+    ``stage`` writes a table and reads it again; the result reads the last one.
+
     Each step hangs the larger neighbours of a node, then the smaller ones, under its smallest neighbour, until every
     component is a star. The number of steps grows with the logarithm of the graph. A node with very many edges
     costs no task more than others: minima combine before the shuffle, and its edges are joined, never gathered.
     """
-    spark = edges.sparkSession
-    now, before = stage_table(spark, _down(edges), "graph"), None
+    now, before = stage(_down(edges)), None
     while (seen := now.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()) != before:
         before = seen
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _hang(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         large = _down(large)
-        now = stage_table(spark, _down(_hang(large).select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(_lowest(large).select("a", F.col("low").alias("b")))), "graph")
+        now = stage(_down(_hang(large).select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(_lowest(large).select("a", F.col("low").alias("b")))))
     return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 

@@ -12,7 +12,7 @@ components is compared inside the group, sketch by sketch, and just the pairs wh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sparkfeat.llm import blocks as B
 from sparkfeat.llm import words as W
 from sparkfeat.llm.graph import components
-from sparkfeat.session import stage_table
+from sparkfeat.session import scratch, stage_table
 from sparkfeat.sources.tables import table_path
 
 FLUSH_KEYS = 1 << 21
@@ -262,43 +262,33 @@ def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= SMALL_ROWS else rows
 
 
-def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The group of similar documents that each document belongs to.
-
-    Two documents are linked when the Jaccard similarity of their sets of ``width``-word shingles, A-Z in lower case,
-    is at least ``similarity``. Returns one row per row of ``documents``: ``id``, ``n_shingles`` (the size of its set)
-    and ``component_id``, the smallest id that it reaches over links, itself included.
-
-    A text of fewer than ``width`` words is one shingle. A null text or one without words has no shingles and is
-    linked with nothing. A row without an id joins its group and doesn't name it.
-    """
-    spark = documents.sparkSession
-    bands = Bands(Fraction(str(similarity)))
-    texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
+def _groups(texts: DataFrame, width: int, bands: Bands, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``id``, ``size`` and ``component_id`` of every text; reads tables that ``stage`` writes."""
     id_type = texts.schema["id"].dataType.simpleString()
-    signed = stage_table(spark, texts.mapInArrow(_signatures(width, bands), f"id {id_type}, size long, node long, keys binary, sketch binary"), "similar")
+    signed = stage(texts.mapInArrow(_signatures(width, bands), f"id {id_type}, size long, node long, keys binary, sketch binary"))
     nodes = signed.where("size > 0").groupBy("node").agg(F.min("id").alias("first"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    nodes = stage_table(spark, nodes, "similar")
+    nodes = stage(nodes)
 
     total = signed.agg(F.coalesce(F.sum(F.octet_length("keys")), F.lit(0))).first()[0]
     dealt = signed.select("node", "keys").mapInArrow(_deal(B.power_of_two(2 * total / B.SHARD_BYTES)), "shard long, keys binary, nodes binary, shared binary")
-    members = stage_table(spark, dealt.groupBy("shard").applyInArrow(_shared_keys, "key long, node long").distinct(), "similar")
+    members = stage(dealt.groupBy("shard").applyInArrow(_shared_keys, "key long, node long").distinct())
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The similar ones among the pairs; only the texts that these name are read."""
-        pairs = stage_table(spark, pairs, "similar")
-        named = pairs.select("node").union(pairs.select("centre")).distinct()
-        wanted = stage_table(spark, named.join(nodes, "node").select(F.col("first").alias("id")).distinct(), "similar")
-        few = _small(wanted)
-        sets = texts.join(few, texts["id"].eqNullSafe(few["id"]), "left_semi").mapInArrow(_sets(width), "node long, found binary")
-        sets = stage_table(spark, sets, "similar")
-        centres = sets.join(_small(pairs.select("centre").distinct()), F.col("node") == F.col("centre"), "left_semi").groupBy(F.col("node").alias("centre")).agg(F.first("found").alias("centre_found"))
-        both = sets.join(_small(pairs), "node").join(centres, "centre")
-        return stage_table(spark, both.select("node", "centre", "found", "centre_found").mapInArrow(_verify(bands), "node long, centre long").distinct(), "similar")
+        with scratch(texts.sparkSession, "similar") as hold:
+            pairs = hold(pairs)
+            named = pairs.select("node").union(pairs.select("centre")).distinct()
+            wanted = hold(named.join(nodes, "node").select(F.col("first").alias("id")).distinct())
+            few = _small(wanted)
+            sets = texts.join(few, texts["id"].eqNullSafe(few["id"]), "left_semi").mapInArrow(_sets(width), "node long, found binary")
+            sets = hold(sets)
+            centres = sets.join(_small(pairs.select("centre").distinct()), F.col("node") == F.col("centre"), "left_semi").groupBy(F.col("node").alias("centre")).agg(F.first("found").alias("centre_found"))
+            both = sets.join(_small(pairs), "node").join(centres, "centre")
+            return stage(both.select("node", "centre", "found", "centre_found").mapInArrow(_verify(bands), "node long, centre long").distinct())
 
     def near(pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sketches are near."""
-        one = _small(stage_table(spark, pairs, "similar")).join(nodes.select("node", "size", "sketch"), "node")
+        one = _small(stage(pairs)).join(nodes.select("node", "size", "sketch"), "node")
         both = one.join(nodes.select(F.col("node").alias("centre"), F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch")), "centre")
         return both.select("node", "centre", "size", "sketch", "centre_size", "centre_sketch").mapInArrow(_near(bands), "node long, centre long")
 
@@ -306,29 +296,44 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     while True:
         popular = alone.groupBy("node").agg(F.count("*").alias("known"))
         centres = alone.join(popular, "node").groupBy("key").agg(F.max(F.struct("known", "node")).alias("top"), F.count("*").alias("n")).where("n > 1").select("key", F.col("top.node").alias("centre"))
-        tried = stage_table(spark, alone.join(centres, "key").where("node != centre"), "similar")
+        tried = stage(alone.join(centres, "key").where("node != centre"))
         found = verified(near(tried.select("node", "centre").distinct()))
         links = found if links is None else links.unionByName(found)
-        alone = stage_table(spark, tried.join(found, ["node", "centre"], "left_anti").select("key", "node"), "similar")
+        alone = stage(tried.join(found, ["node", "centre"], "left_anti").select("key", "node"))
         if 8 * found.count() <= tried.select("node").distinct().count():
             break  # few members have found their centre; the rest is compared below
 
-    rooted = members.join(components(links.toDF("a", "b")), "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    rooted = members.join(components(links.toDF("a", "b"), stage), "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     split = rooted.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("n")).where("a != b and n > 2").select("key")
-    apart = stage_table(spark, rooted.join(split, "key"), "similar")
+    apart = stage(rooted.join(split, "key"))
     parts = 1 + apart.count() // (1 << 16)
     apart = apart.withColumn("part", F.pmod("key", F.lit(parts)))
-    described = stage_table(spark, apart.select("part", "node").distinct().join(nodes.select("node", "size", "sketch"), "node"), "similar")
+    described = stage(apart.select("part", "node").distinct().join(nodes.select("node", "size", "sketch"), "node"))
     # little data but much work: a fixed number of tasks, which aren't merged
     close = apart.repartition(parts, "part").groupBy("part").cogroup(described.repartition(parts, "part").groupBy("part")).applyInArrow(_apart(bands), "node long, centre long")
     links = links.unionByName(verified(near(close.distinct())))
 
-    groups = nodes.join(components(links.toDF("a", "b")), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = nodes.join(components(links.toDF("a", "b"), stage), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     named = groups.join(smallest, "root").select("node", "component_id")
     empty = signed.where("size = 0").select("id", "size", F.col("id").alias("component_id"))
-    out = signed.where("size > 0").join(named, "node").select("id", "size", "component_id").unionByName(empty)
-    return out.select(F.col("id").alias(id), F.col("size").alias("n_shingles"), "component_id")
+    return signed.where("size > 0").join(named, "node").select("id", "size", "component_id").unionByName(empty)
+
+
+def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The group of similar documents that each document belongs to.
+
+    Two documents are linked when the Jaccard similarity of their sets of ``width``-word shingles, A-Z in lower case,
+    is at least ``similarity``. Returns one row per row of ``documents``: ``id``, ``n_shingles`` (the size of its set)
+    and ``component_id``, the smallest id that it reaches over links, itself included.
+
+    A text of fewer than ``width`` words is one shingle. A null text or one without words has no shingles and is
+    linked with nothing. A row without an id joins its group and doesn't name it.
+    """
+    texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    with scratch(documents.sparkSession, "similar") as stage:
+        groups = stage_table(documents.sparkSession, _groups(texts, width, Bands(Fraction(str(similarity))), stage), "similar")
+    return groups.select(F.col("id").alias(id), F.col("size").alias("n_shingles"), "component_id")
 
 
 def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
