@@ -68,6 +68,14 @@ class Bands:
         if self.largest(size) >= end:
             yield end, max(end + 1, end * 3 // 2) - 1
 
+    def sketches(self, size: int) -> Iterator[tuple[int, int, int]]:
+        """For each band of a set: its first size, the blocks of the sketch there, and how many of them are spare."""
+        for first, last in self.of(size):
+            most = self.differences(2 * last)
+            if most:  # else only equal sets are similar
+                spare = 1 + most // 12
+                yield first, most + 1 + spare, spare
+
     def keys(self, found: np.ndarray) -> np.ndarray:
         """One key for each block of the sketch of a set in each of its bands.
 
@@ -75,12 +83,7 @@ class Bands:
         they aren't needed; only documents with still more of them use them too.
         """
         out = []
-        for first, last in self.of(len(found)):
-            most = self.differences(2 * last)
-            if not most:
-                continue  # only equal sets are similar
-            spare = 1 + most // 12
-            n = most + 1 + spare
+        for first, n, spare in self.sketches(len(found)):
             block = ((found >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
             flips = np.zeros(len(found) + 1, np.uint64)
             np.bitwise_xor.accumulate(np.uint64(1) << (found & np.uint64(63)), out=flips[1:])
@@ -94,13 +97,13 @@ class Bands:
 def _signatures(width: int, bands: Bands):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node, size, keys, sketch = [], [], [], []
+            node, size, blocks, sketch = [], [], [], []
             for found in shingle_sets(batch["text"], width):
                 size.append(len(found))
                 node.append(int(_node(found)))
-                keys.append(bands.keys(found).tobytes())
+                blocks.append(sum(n for _, n, _ in bands.sketches(len(found))))
                 sketch.append(_sketch(found).tobytes())
-            yield pa.record_batch({"id": batch["id"], "size": pa.array(size, pa.int64()), "node": pa.array(node, pa.int64()), "keys": pa.array(keys, pa.binary()), "sketch": pa.array(sketch, pa.binary())})
+            yield pa.record_batch({"id": batch["id"], "size": pa.array(size, pa.int64()), "node": pa.array(node, pa.int64()), "blocks": pa.array(blocks, pa.int64()), "sketch": pa.array(sketch, pa.binary())})
 
     return run
 
@@ -133,8 +136,8 @@ def _node(found: np.ndarray) -> np.int64:
         return W.mix(np.array([W.mix(found).sum(dtype=np.uint64) + np.uint64(len(found))])).view(np.int64)[0]
 
 
-def _deal(shards: int):
-    """Keys and nodes by shard.
+def _deal(width: int, bands: Bands, shards: int):
+    """Keys and nodes of texts by shard.
 
     Of equal sets, a task sends one. A key that occurs often in one task goes to its shard once; the other nodes that have
     it are sure to share it, and go to shards of their own.
@@ -155,8 +158,9 @@ def _deal(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, keys, held, flushed, seen = [], [], 0, 0, set()
         for batch in batches:
-            for node, data in zip(batch["node"].to_pylist(), B.arrays(batch["keys"], np.uint64), strict=True):
-                if len(data) and node not in seen:
+            for found in shingle_sets(batch["text"], width):
+                node = int(_node(found))
+                if node not in seen and len(data := bands.keys(found)):
                     seen.add(node)
                     nodes.append(node)
                     keys.append(data)
@@ -265,12 +269,13 @@ def _small(rows: DataFrame) -> DataFrame:
 def _groups(texts: DataFrame, width: int, bands: Bands, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``id``, ``size`` and ``component_id`` of every text; reads tables that ``stage`` writes."""
     id_type = texts.schema["id"].dataType.simpleString()
-    signed = stage(texts.mapInArrow(_signatures(width, bands), f"id {id_type}, size long, node long, keys binary, sketch binary"))
+    signed = stage(texts.mapInArrow(_signatures(width, bands), f"id {id_type}, size long, node long, blocks long, sketch binary"))
     nodes = signed.where("size > 0").groupBy("node").agg(F.min("id").alias("first"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     nodes = stage(nodes)
 
-    total = signed.agg(F.coalesce(F.sum(F.octet_length("keys")), F.lit(0))).first()[0]
-    dealt = signed.select("node", "keys").mapInArrow(_deal(B.power_of_two(2 * total / B.SHARD_BYTES)), "shard long, keys binary, nodes binary, shared binary")
+    total = signed.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
+    # keys are made from the texts again: written beside the sketches, they would take about as much disk as the texts
+    dealt = texts.select("text").mapInArrow(_deal(width, bands, B.power_of_two(16 * total / B.SHARD_BYTES)), "shard long, keys binary, nodes binary, shared binary")
     members = stage(dealt.groupBy("shard").applyInArrow(_shared_keys, "key long, node long").distinct())
 
     def verified(pairs: DataFrame) -> DataFrame:
