@@ -15,6 +15,7 @@ import argparse
 import json
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from sparkfeat.operators import clean as cl
 from sparkfeat.operators import features as ft
 from sparkfeat.schemas import CLICK_LOG
-from sparkfeat.session import stage_table
+from sparkfeat.session import scratch
 from sparkfeat.sources.files import qualified
 from sparkfeat.sources.tables import scan_parquet
 
@@ -41,10 +42,10 @@ class JobReport:
     seconds: float
 
 
-def build_features(spark: SparkSession, raw: DataFrame, strategy: str = "join") -> tuple[DataFrame, int]:
-    """Clean the clicks into a staged table (counting rows as they are written), then plan the features."""
+def build_features(raw: DataFrame, stage: Callable[[DataFrame], DataFrame], strategy: str = "join") -> tuple[DataFrame, int]:
+    """Clean the clicks into a table that ``stage`` writes (counting its rows), then plan the features."""
     kept = Observation("cleaned")
-    cleaned = stage_table(spark, cl.clean_clicks(raw).observe(kept, F.count(F.lit(1)).alias("rows")), "clean-clicks")
+    cleaned = stage(cl.clean_clicks(raw).observe(kept, F.count(F.lit(1)).alias("rows")))
     return ft.click_features(cleaned, strategy=strategy), kept.get["rows"]
 
 
@@ -57,24 +58,23 @@ def run_click_feature_job(
     With ``layout="hash"`` the written table is hash-partitioned by user_id into ``n`` files, so each
     user's features sit in one file. With ``layout="rebalance"`` rows are still clustered by user_id, but
     adaptive execution splits a partition that one hot user makes oversized into several files, so no
-    single task writes that user's rows alone. Cleaned clicks are staged once in the shared folder and feed every feature branch. Counts are
-    observed while rows are written, and the input count comes from the Parquet footers.
+    single task writes that user's rows alone. Cleaned clicks are staged once in the shared folder, feed
+    every feature branch, and are removed once the output is written. Counts are observed while rows are
+    written, and the input count comes from the Parquet footers.
     """
     source, target = qualified(spark, input_path), qualified(spark, output_path)
     if source == target or source.startswith(target + "/") or target.startswith(source + "/"):
         raise ValueError("the output path must not be, contain or lie inside the input path")
     started = time.perf_counter()
     raw, rows_in = scan_parquet(spark, input_path, CLICK_LOG)
-    features, rows_out = build_features(spark, raw, strategy)
-    written = Observation("written")
-    if layout == "hash":
-        placed = features.repartition(n, "user_id")
-    elif layout == "rebalance":
-        placed = features.hint("rebalance", n, "user_id")
-    else:
+    if layout not in ("hash", "rebalance"):
         raise ValueError(f"unknown layout {layout!r}; use 'hash' or 'rebalance'")
-    out = placed.observe(written, F.count(F.lit(1)).alias("rows"))
-    out.write.mode("overwrite").option("compression", "snappy").parquet(output_path)
+    written = Observation("written")
+    with scratch(spark, "clean-clicks") as stage:
+        features, rows_out = build_features(raw, stage, strategy)
+        placed = features.repartition(n, "user_id") if layout == "hash" else features.hint("rebalance", n, "user_id")
+        out = placed.observe(written, F.count(F.lit(1)).alias("rows"))
+        out.write.mode("overwrite").option("compression", "snappy").parquet(output_path)
     removed = rows_in - rows_out
     report = JobReport(
         rows_in=rows_in,
