@@ -21,40 +21,100 @@ from sparkfeat.llm.blocks import arrays
 from sparkfeat.session import stage_table
 from sparkfeat.sources.tables import table_path
 
+TABLE_BITS = 1 << 28
 
 def patience(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """The matching places of two sequences: anchors in their longest rising order, grown, and again between them."""
+    """The matching places of two sequences.
+
+    Equal heads and tails match first. What occurs once in both is an anchor; the anchors in their longest rising order
+    cut the rest into regions that are matched alike. A region without anchors has its longest common subsequence.
+    """
     out, todo = [], [(0, len(a), 0, len(b))]
     while todo:
         a0, a1, b0, b1 = todo.pop()
+        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
+            out.append((a0, b0))
+            a0, b0 = a0 + 1, b0 + 1
+        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
+            a1, b1 = a1 - 1, b1 - 1
+            out.append((a1, b1))
         if a0 >= a1 or b0 >= b1:
             continue
         once_a, once_b = Counter(a[a0:a1]), Counter(b[b0:b1])
         place = {x: j for j, x in enumerate(b[b0:b1], b0) if once_b[x] == 1}
         pairs = [(i, place[x]) for i, x in enumerate(a[a0:a1], a0) if once_a[x] == 1 and x in place]
+        if not pairs:
+            at_a, at_b = [i for i in range(a0, a1) if a[i] in once_b], [j for j in range(b0, b1) if b[j] in once_a]
+            out += [(at_a[i], at_b[j]) for i, j in longest_common([a[i] for i in at_a], [b[j] for j in at_b])]
+            continue
         ends, tops, back = [], [], [-1] * len(pairs)  # the pair that ends the best chain of each length
         for n, (_, j) in enumerate(pairs):
             at = bisect_left(ends, j)
             back[n] = tops[at - 1] if at else -1
             ends[at : at + 1], tops[at : at + 1] = [j], [n]
-        n, chain = tops[-1] if tops else -1, []
+        n, chain = tops[-1], []
         while n >= 0:
             chain.append(pairs[n])
             n = back[n]
-        i0, j0 = a0, b0
         for i, j in reversed(chain):
-            if i < i0 or j < j0:
-                continue  # already part of a grown match
-            x, y = i, j
-            while x > i0 and y > j0 and a[x - 1] == b[y - 1]:
-                x, y = x - 1, y - 1
-            todo.append((i0, x, j0, y))
-            while i < a1 and j < b1 and a[i] == b[j]:
-                i, j = i + 1, j + 1
-            out += zip(range(x, i), range(y, j), strict=True)
-            i0, j0 = i, j
-        if chain:
-            todo.append((i0, a1, j0, b1))
+            todo.append((a0, i, b0, j))
+            out.append((i, j))
+            a0, b0 = i + 1, j + 1
+        todo.append((a0, a1, b0, b1))
+    return sorted(out)
+
+
+def _steps(a: Sequence[int], b: Sequence[int]) -> Iterator[int]:
+    """For each beginning of ``a``, a number whose bit j is 0 where the common subsequence with ``b`` grows at b[j]."""
+    where: dict[int, int] = {}
+    for x, at in _places(b).items():
+        bits = np.zeros(len(b), np.uint8)
+        bits[at] = 1
+        where[x] = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+    full = (1 << len(b)) - 1
+    row = full
+    for x in a:
+        both = row & where.get(x, 0)
+        row = ((row + both) | (row - both)) & full
+        yield row
+
+
+def _places(b: Sequence[int]) -> dict[int, list[int]]:
+    found: dict[int, list[int]] = {}
+    for j, x in enumerate(b):
+        found.setdefault(x, []).append(j)
+    return found
+
+
+def _lengths(a: Sequence[int], b: Sequence[int]) -> np.ndarray:
+    """The length of the longest common subsequence of ``a`` and each beginning of ``b``."""
+    *_, row = _steps(a, b)
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(b) // 8 + 1, "little"), np.uint8), count=len(b), bitorder="little")
+    return np.concatenate([[0], np.cumsum(bits == 0)])
+
+
+def longest_common(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
+    """The places of a longest common subsequence. Long inputs are halved where it can be cut, to bound the memory."""
+    out, todo = [], [(0, len(a), 0, len(b))]
+    while todo:
+        a0, a1, b0, b1 = todo.pop()
+        if a0 == a1 or b0 == b1:
+            continue
+        if a1 - a0 > 1 and (a1 - a0) * (b1 - b0) > TABLE_BITS:
+            half = (a0 + a1) // 2
+            cut = b0 + int(np.argmax(_lengths(a[a0:half], b[b0:b1]) + _lengths(a[half:a1][::-1], b[b0:b1][::-1])[::-1]))
+            todo += [(a0, half, b0, cut), (half, a1, cut, b1)]
+            continue
+        rows = [(1 << (b1 - b0)) - 1, *_steps(a[a0:a1], b[b0:b1])]
+        i, j = a1 - a0, b1 - b0
+        while i and j:
+            if rows[i] >> (j - 1) & 1:
+                j -= 1
+            else:
+                i -= 1
+                if rows[i] >> (j - 1) & 1:
+                    j -= 1
+                    out.append((a0 + i, b0 + j))
     return sorted(out)
 
 

@@ -123,6 +123,26 @@ def test_patience_and_shared_lines(spark):
     assert found == {1: (rows[0][1], 3, 0), 2: ("new one here\n\nx", 4, 2), 3: (None, 0, 0), 4: ("", 0, 0), 5: ("x\ny", 2, 0), None: ("", 1, 1)}
 
 
+def test_copies_of_repeated_lines_are_removed(spark):
+    draw = random.Random(5)
+    for size in (lines.TABLE_BITS, 20):  # in one table, and halved
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(lines, "TABLE_BITS", size)
+            for _ in range(200):
+                a, b = (draw.choices(range(3), k=draw.randint(0, 12)) for _ in "ab")
+                best = np.zeros((len(a) + 1, len(b) + 1), int)
+                for i, x in enumerate(a):
+                    for j, y in enumerate(b):
+                        best[i + 1, j + 1] = best[i, j] + 1 if x == y else max(best[i, j + 1], best[i + 1, j])
+                found = lines.longest_common(a, b)
+                assert len(found) == best[-1, -1] and all(a[i] == b[j] for i, j in found)
+                assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(found[:-1], found[1:], strict=True))
+    text = "a b c\nd e f\na b c\nd e f"
+    rows = [(1, text), (2, text), (3, "new one here\n" + text + "\nlast one here")]
+    found = {r.doc_id: (r.text, r.n_removed) for r in lines.without_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (text, 0), 2: ("", 4), 3: ("new one here\nlast one here", 4)}
+
+
 def test_token_files_and_packing(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
 
