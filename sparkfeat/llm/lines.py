@@ -1,15 +1,17 @@
 """Remove blocks of lines that a document shares with an earlier one.
 
-A line that several documents have names the earliest of them, so that a rare line leads to the document that it comes
-from, and a line of a third of the corpus gives each document one partner and no more. Every document is aligned with its
-partners by patience diff: lines that occur once in both are the anchors, and matches grow from them.
+Every block to remove consists of runs: consecutive lines with just enough words. A run that several documents have names
+the earliest of them, so that a rare run leads to the document that it comes from, and a run of a third of the corpus gives
+each document one partner. Every document is aligned with its partners by patience diff. Runs that are left, because they
+stand in another order there, are then looked up in the other earlier documents that have them, a few at first and then
+more, until they are aligned or no such document is left.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkfeat.llm import words as W
 from sparkfeat.llm.blocks import arrays
-from sparkfeat.session import stage_table
+from sparkfeat.session import scratch, stage_table
 from sparkfeat.sources.tables import table_path
 
 TABLE_BITS = 1 << 28
@@ -132,12 +134,45 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": batch["id"], "version": batch["version"], "lines": pa.array(hashes, pa.binary()), "words": pa.array(words, pa.binary())})
 
 
-def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct line of a document."""
-    for batch in batches:
-        found = [np.unique(x[x != 0]) for x in arrays(batch["lines"], np.uint64)]
-        rows = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
-        yield pa.record_batch({"id": batch["id"].take(rows), "version": batch["version"].take(rows), "line": np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)})
+def _runs(least: int):
+    """A row for each run of a document: the shortest ones with ``least`` words that start or end at each line.
+
+    The second time that a run occurs in a document it has another hash, which leads to documents that also have it twice.
+    Given the lines that are ``gone``, only runs with other lines count, and each once.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            each = arrays(batch["lines"], np.uint64)
+            lines = np.concatenate([np.zeros(0, np.uint64), *each])
+            size = np.array([len(x) for x in each], np.int64)
+            bounds = np.concatenate([[0], np.cumsum(size)])
+            owner, place = np.repeat(np.arange(len(each)), size), np.arange(len(lines))
+            total = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.uint32), *arrays(batch["words"], np.uint32)]), dtype=np.int64)])
+            ends = np.maximum(np.searchsorted(total, total[:-1] + least), place + 1)
+            starts = np.minimum(np.searchsorted(total, total[1:] - least, "right") - 1, place)
+            whole, back = ends <= bounds[owner + 1], starts >= bounds[owner]
+            spans = np.unique(np.concatenate([place[whole] * (len(lines) + 1) + ends[whole], starts[back] * (len(lines) + 1) + place[back] + 1]))
+            starts, ends = np.divmod(spans, len(lines) + 1)
+            if "gone" in batch.schema.names:
+                left = np.ones(len(lines) + 1, np.int64)
+                for at, gone in zip(bounds.tolist(), batch["gone"].to_pylist(), strict=False):
+                    left[at + np.array(gone or [], np.int64)] = 0
+                left = np.cumsum(left) - left
+                some = left[ends] > left[starts]
+                starts, ends = starts[some], ends[some]
+            found, rows = W.run_hashes(lines + np.uint64(1), starts, ends), owner[starts]
+            order = np.lexsort((found, rows))
+            found, rows = found[order], rows[order]
+            head = np.concatenate([[True], (found[1:] != found[:-1]) | (rows[1:] != rows[:-1])])[: len(found)]
+            if "gone" in batch.schema.names:
+                found, rows = found[head], rows[head]
+            else:
+                again = np.arange(len(found)) - np.maximum.accumulate(np.where(head, np.arange(len(found)), 0))
+                found = np.where(again > 0, W.mix(found + again.astype(np.uint64)), found)
+            yield pa.record_batch({"id": batch["id"].take(pa.array(rows)), "version": batch["version"].take(pa.array(rows)), "run": found.view(np.int64)})
+
+    return run
 
 
 def _align(least: int):
@@ -172,8 +207,46 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": batch["id"], "text": pa.array(texts, pa.string()), "rest": batch["rest"], "n_lines": pa.array(total, pa.int64()), "n_removed": pa.array([len(g or ()) for g in batch["gone"].to_pylist()], pa.int64())})
 
 
+def _shared(lined: DataFrame, least: int, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``id``, ``version`` and the places of the lines to remove; reads tables that ``stage`` writes."""
+    key = f"id {lined.schema['id'].dataType.simpleString()}, version long"
+    same = F.expr("l.id <=> p.id and l.version = p.version")
+    earlier = F.expr("id is null or id > partner")
+
+    def aligned(pairs: DataFrame) -> DataFrame:
+        own = lined.alias("l").join(pairs.alias("p"), same).select("l.*", "p.partner")
+        both = own.join(lined.select(F.col("id").alias("partner"), F.col("lines").alias("partner_lines")), "partner")
+        return both.select("id", "version", "lines", "words", "partner_lines").mapInArrow(_align(least), key + ", gone array<int>")
+
+    def together(parts: DataFrame) -> DataFrame:
+        return parts.select("id", "version", F.explode("gone").alias("g")).groupBy("id", "version").agg(F.collect_set("g").alias("gone"))
+
+    runs = lined.mapInArrow(_runs(least), key + ", run long")
+    first = stage(runs.groupBy("run").agg(F.min("id").alias("partner"), F.count("id").alias("n"), F.count("*").alias("rows")).where("rows > 1 and partner is not null").drop("rows"))
+    tried = stage(runs.join(first, "run").where(earlier).select("id", "version", "partner").distinct())
+    gone = stage(together(aligned(tried)))
+
+    some, holders, done, more = lined, None, 1, 8
+    while True:
+        marked = some.alias("l").join(gone.alias("p"), same, "left").select("l.*", "p.gone")
+        left = stage(marked.mapInArrow(_runs(least), key + ", run long").join(first.where(F.col("n") > done), "run").where(earlier))
+        if left.isEmpty():
+            return gone
+        if holders is None:
+            some = stage(lined.alias("l").join(left.select("id", "version").distinct().alias("p"), same, "left_semi"))
+            holders = stage(runs.where("id is not null").join(left.select("run", "n").distinct(), "run").select("run", "n", F.col("id").alias("partner")).distinct())
+            done = 0
+        turn = F.pmod(F.xxhash64("run", "partner"), F.lit(1 << 30)) / (1 << 30) * F.col("n")  # from 0 to n, in no order
+        next_ones = holders.where((turn >= done) & (turn < done + more)).select("run", "partner")
+        pairs = left.select("id", "version", "run").join(next_ones, "run").where(earlier).select("id", "version", "partner").distinct()
+        pairs = stage(pairs.alias("l").join(tried.alias("p"), same & F.expr("l.partner = p.partner"), "left_anti"))
+        gone = stage(together(gone.unionByName(aligned(pairs))))
+        tried = tried.unionByName(pairs)
+        done, more = done + more, 8 * more
+
+
 def without_shared_lines(documents: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = 3, carry: Sequence[str] = ()) -> DataFrame:
-    """Delete from every document the blocks of lines that align with a document of smaller id.
+    """Delete from every document the blocks of lines that align with any document of smaller id.
 
     Blocks are consecutive matching lines with at least ``least_words`` words together. Documents are compared as given,
     not as left by other deletions. Returns ``id``, ``text``, ``n_lines`` (lines that aren't empty), ``n_removed`` and
@@ -186,16 +259,9 @@ def without_shared_lines(documents: DataFrame, id: str = "doc_id", text: str = "
     rest = F.struct(*[F.col(c) for c in carry]) if carry else F.struct(F.lit(None).cast("int").alias("none"))
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("version"), rest.alias("rest"))
     types = {f.name: f.dataType.simpleString() for f in texts.schema}
-    key = f"id {types['id']}, version long"
-    lined = stage_table(spark, texts.select("id", "version", "text").mapInArrow(_split, key + ", lines binary, words binary"), "lines")
-    each = lined.mapInArrow(_each, key + ", line long")
-    first = each.groupBy("line").agg(F.min("id").alias("partner"), F.count("*").alias("n")).where("n > 1 and partner is not null").select("line", "partner")
-    pairs = each.join(first, "line").where("id is null or id > partner").select("id", "version", "partner").distinct()
-    own = lined.alias("l").join(pairs.alias("p"), F.expr("l.id <=> p.id and l.version = p.version")).select("l.*", "p.partner")
-    both = own.join(lined.select(F.col("id").alias("partner"), F.col("lines").alias("partner_lines")), "partner")
-    gone = both.select("id", "version", "lines", "words", "partner_lines").mapInArrow(_align(least_words), key + ", gone array<int>")
-    gone = gone.select("id", "version", F.explode("gone").alias("g")).groupBy("id", "version").agg(F.collect_set("g").alias("gone"))
-    gone = stage_table(spark, gone, "lines")
+    with scratch(spark, "lines") as stage:
+        lined = stage(texts.select("id", "version", "text").mapInArrow(_split, f"id {types['id']}, version long, lines binary, words binary"))
+        gone = stage_table(spark, _shared(lined, least_words, stage), "lines")
     marked = texts.alias("t").join(gone.alias("g"), F.expr("t.id <=> g.id and t.version = g.version"), "left").select("t.id", "t.text", "t.rest", "g.gone")
     cut = marked.mapInArrow(_cut, f"id {types['id']}, text string, rest {types['rest']}, n_lines long, n_removed long")
     return cut.select(F.col("id").alias(id), "text", "n_lines", "n_removed", "rest")

@@ -52,9 +52,14 @@ def byte_codes(seed: int, fold: bool) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, the same wherever the span lies."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * _power(_ODD, len(data), "up"), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1, "down")[starts])
+    return run_hashes(codes[data], starts, ends)
+
+
+def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of consecutive 64-bit codes, the same wherever the run lies."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _power(_ODD, len(codes), "up"), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(codes) + 1, "down")[starts])
 
 
 @dataclass

@@ -143,6 +143,29 @@ def test_copies_of_repeated_lines_are_removed(spark):
     assert found == {1: (text, 0), 2: ("", 4), 3: ("new one here\nlast one here", 4)}
 
 
+def test_lines_are_compared_with_every_earlier_document(spark):
+    one, two = "a b c", "d e f"
+    rows = [(1, f"{two}\n{one}"), (2, f"{one}\n{two}"), (3, f"{one}\n{two}")]
+    found = {r.doc_id: r.text for r in lines.without_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[3] == "" and found[2] in (one, two)
+
+    draw = random.Random(6)
+    some = ["a b c", "d e f g", "h", "i j", " ", "k l m"]
+    texts = ["\n".join(draw.choices(some, k=draw.randint(1, 6))) for _ in range(60)]
+    gone: dict[int, set] = {i: set() for i in range(len(texts))}
+    for i, text in enumerate(texts):
+        b = text.split("\n")
+        for other in texts[:i]:
+            block: list = []
+            for x, y in [*lines.patience(other.split("\n"), b), (-9, -9)]:
+                if block and (x, y) != (block[-1][0] + 1, block[-1][1] + 1):
+                    gone[i] |= {k for _, k in block} if sum(len(b[k].split()) for _, k in block) >= 3 else set()
+                    block = []
+                block.append((x, y))
+    found = {r.doc_id: r.text for r in lines.without_shared_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i: "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone[i]) for i, t in enumerate(texts)}
+
+
 def test_token_files_and_packing(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
 
