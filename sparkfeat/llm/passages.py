@@ -75,16 +75,18 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
     """Remove every word covered by a window of ``width`` words that also starts earlier.
 
     Earlier means in a document of smaller id, or before it in the same document; windows are judged on the input.
-    Returns ``id``, ``text`` (the words kept, with one space between them, or the line break that stood there if
-    ``keep_breaks``), ``n_words``, ``n_removed`` and ``rest``, a struct of the columns in ``carry``.
+    Returns ``id``, ``text``, ``n_words``, ``n_removed`` and ``rest``, a struct of the columns in ``carry``. The text is
+    the given one without the passages, with all white space around them; without ``keep_breaks`` it is the words kept,
+    with one space between them.
 
     Ids are integers. A null id counts as the smallest. Rows with equal ids follow each other in the order of their
-    texts. Null and empty texts have no words and come back empty; texts of fewer than ``width`` words stay whole.
+    texts. Null and empty texts have no words; a null text comes back empty without ``keep_breaks``, else null. Texts of
+    fewer than ``width`` words stay whole.
     """
     size = B.text_size(documents, text)
     n_blocks, shards = -(-size // B.BLOCK_BYTES) or 1, B.power_of_two(size / 6 / SHARD_WINDOWS)
     rest = F.struct(*[F.col(c) for c in carry]) if carry else F.struct(F.lit(None).cast("int").alias("none"))
-    held = B.in_blocks(documents, n_blocks, id=F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63))), text=F.coalesce(text, F.lit("")), given=F.col(id), rest=rest)
+    held = B.in_blocks(documents, n_blocks, id=F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63))), text=text, given=F.col(id), rest=rest)
 
     def sketch(table: pa.Table) -> pa.Table:
         block, out = table["block"][0].as_py(), []
@@ -155,8 +157,10 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
         keep = np.cumsum(cover[:-1]) == 0
         texts, done = [], 0
         for chunk in W.chunks(table["text"]):
-            texts += W.joined(chunk, keep[done : done + len(chunk.starts)], keep_breaks)
+            texts += (W.without if keep_breaks else W.joined)(chunk, keep[done : done + len(chunk.starts)])
             done += len(chunk.starts)
+        if keep_breaks and table["text"].null_count:
+            texts = [None if null else x for x, null in zip(texts, table["text"].is_null().to_pylist(), strict=True)]
         sums = np.concatenate([[0], np.cumsum(~keep)])
         ends = np.cumsum(counts)
         return pa.table({"given": table["given"], "text": pa.array(texts, pa.string()), "rest": table["rest"], "n_words": counts, "n_removed": sums[ends] - sums[ends - counts]})

@@ -149,16 +149,30 @@ def within(chunk_counts: np.ndarray, width: int) -> np.ndarray:
     return np.repeat(first - (np.cumsum(full) - full), full) + np.arange(int(full.sum()))
 
 
-def joined(chunk: Chunk, keep: np.ndarray, keep_breaks: bool) -> list[bytes]:
-    """The words to keep of each text with one space between them, or with the white space byte that followed them."""
+def joined(chunk: Chunk, keep: np.ndarray) -> list[bytes]:
+    """The words to keep of each text, with one space between them."""
     starts, ends = chunk.starts[keep], chunk.ends[keep]
     sizes = ends - starts + 1
     stops = np.cumsum(sizes)
     take = np.repeat(starts - (stops - sizes), sizes) + np.arange(int(sizes.sum()))
-    padded = np.append(chunk.data, np.uint8(32))
-    out = padded[take]
-    gap = padded[ends] if keep_breaks else np.uint8(32)
-    out[stops - 1] = gap
+    out = np.append(chunk.data, np.uint8(32))[take]
+    out[stops - 1] = 32
     cuts = np.concatenate([[0], stops])[np.concatenate([[0], np.cumsum(keep)])[chunk.bounds]]
     whole = out.tobytes()
     return [whole[a : max(a, b - 1)] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+
+
+def without(chunk: Chunk, keep: np.ndarray) -> list[bytes]:
+    """Each text without the other words and the white space between two of them; all else stays as it is."""
+    gone = np.flatnonzero(~keep)
+    owners = chunk.owners()[gone]
+    ends = chunk.ends[gone]
+    on = np.flatnonzero((np.diff(gone) == 1) & (np.diff(owners) == 0))
+    ends[on] = chunk.starts[gone[on + 1]]
+    cover = np.zeros(len(chunk.data) + 1, np.int8)
+    cover[chunk.starts[gone]] += 1
+    cover[ends] -= 1
+    stay = np.cumsum(cover[:-1], dtype=np.int8) == 0
+    cuts = np.concatenate([[0], np.cumsum(stay)])[chunk.offsets].tolist()
+    whole = chunk.data[stay].tobytes()
+    return [whole[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]

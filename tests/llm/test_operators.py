@@ -74,6 +74,15 @@ def test_repeated_passages(docs, texts):
     assert found == expected and sum(x[1] for x in found.values()) > 100
 
 
+def test_passages_are_cut_out_of_the_given_text(spark, docs, texts):
+    passage = " ".join(f"w{i}" for i in range(24))
+    rows = [(1, f"  a \n\n\tb  c\n{passage}\n"), (2, f"x \n{passage}\n\n  y  z "), (3, None), (4, passage), (5, "é \n é")]
+    found = {r.doc_id: (r.text, r.n_removed) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("x \n\n\n  y  z ", 24), 3: (None, 0), 4: ("", 24), 5: ("é \n é", 0)}
+    for r in passages.repeated_passages(docs).collect():
+        assert r.n_removed or (r.text or "") == texts[r.doc_id]
+
+
 def test_pieces_equal_the_library(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
