@@ -6,7 +6,7 @@ A count-min sketch finds the windows of words that may repeat, and only those ar
    a window's estimate is the smallest count of its cells. Collisions only raise an estimate, so no repeat is lost.
 2. Windows estimated to occur in several blocks are grouped by a 96-bit digest, and all but the earliest of a group
    are sent back as places. Repeats inside a block are settled there, so a passage that fills a third of the corpus
-   reaches a group once per block.
+   reaches a group once per block. Their places come back by way of the shards, to each those of a few blocks.
 3. Every word covered by a repeated window goes.
 """
 
@@ -122,7 +122,7 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
             often &= repeated[np.minimum(at, len(repeated) - 1)] == cells if len(repeated) else False
         other = _windows(table, width, 2)[0].astype(np.uint32)
         place, again = _first_places(hashes, other)
-        out = [(0, block, B.gaps(np.sort(starts[place[again]])), b"", b"", b"", b"")]
+        out = [(block % shards, block, B.gaps(np.sort(starts[place[again]])), b"", b"", b"", b"")]
         ask = place[~again]
         ask = ask[often[ask]]
         ids = table["id"].to_numpy()[np.searchsorted(np.cumsum(_counts(table)), starts[ask], "right")]

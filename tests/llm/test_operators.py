@@ -83,6 +83,19 @@ def test_passages_are_cut_out_of_the_given_text(spark, docs, texts):
         assert r.n_removed or (r.text or "") == texts[r.doc_id]
 
 
+def test_places_of_repeats_are_spread_over_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(passages.B, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(passages, "SHARD_WINDOWS", 600)
+    copies = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(30))) for i in range(400)], "doc_id long, text string")
+    grouped, frame = [], type(copies)
+    group = frame.groupBy
+    monkeypatch.setattr(frame, "groupBy", lambda self, *c: (grouped.append(self) if "known" in self.columns else None, group(self, *c))[1])
+    found = passages.repeated_passages(copies)
+    assert found.where("n_removed = 30").count() == 399
+    sent = [r.n for r in group(grouped[0].where("length(known) > 0"), "shard").agg(F.count("*").alias("n")).collect()]
+    assert len(sent) > 5 and max(sent) <= 3
+
+
 def test_pieces_equal_the_library(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
