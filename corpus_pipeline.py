@@ -35,12 +35,21 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near copies: four fifths of their five-word shingles are common."""
-    groups = similar_documents(docs)
-    first = stage_table(spark, groups.where("doc_id <=> component_id").groupBy("doc_id").count(), "pipeline")
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    repeated = not first.where("count > 1 and doc_id is not null").isEmpty()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    """Keep the first document of every group of near copies: four fifths of their five-word shingles are common.
+
+    Rows are told apart by id and text, since ids may be missing or repeat; rows without an id come last. Of rows equal in
+    both, one stays. Texts without words resemble nothing and all stay.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("version"))
+    groups = similar_documents(docs.select(row.alias("row"), "text"), id="row")
+    first = groups.where("n_shingles = 0 or row <=> component_id").groupBy("row").agg(F.sum(F.when(F.col("n_shingles") > 0, 1).otherwise(0)).alias("copies"))
+    first = stage_table(spark, first, "pipeline")
+    repeated = first.where("copies > 1")
+    if repeated.isEmpty():
+        return docs.join(first, row.eqNullSafe(first["row"]), "left_semi")
+    single = first.where("copies <= 1")
+    one = docs.join(repeated, row.eqNullSafe(repeated["row"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(single, row.eqNullSafe(single["row"]), "left_semi").unionByName(one)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

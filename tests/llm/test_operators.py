@@ -256,6 +256,17 @@ def test_long_text_equals_its_parts():
     assert [len(c.starts) for c in words.chunks(pa.array([text, None, "x"]), 1000)] == [400_000, 1]
 
 
+def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(40)) for c in "abcd")
+    rows = [(1, one), (1, two), (2, one + " more"), (3, three), (3, three), (None, four), (None, four + " more"), (None, two), (None, "alone"), (None, None), (None, None), (4, ""), (4, "")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    either = [x for x in found if x in rows[5:7]]
+    assert len(either) == 1
+    expected = [*rows[:2], rows[3], *rows[8:]]
+    assert sorted(map(str, found)) == sorted(map(str, expected + either))
+
+
 def test_stages_keep_the_columns(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
