@@ -75,6 +75,17 @@ def with_probabilities(rows: DataFrame, keep: list[str], features: list[str] | N
     return shares.select(*keep, *[F.when(F.col("_complete"), F.col(f"_e{c}") / total).alias(f"p_{c}") for c in CLASSES])
 
 
+def top_class(rows: DataFrame, features: list[str] | None = None) -> DataFrame:
+    """Add ``prediction``, the class with the highest score, ties to the lower class, to rows like those of :func:`with_probabilities`.
+
+    Scores tell classes apart where their probabilities, both near 1, no longer do.
+    """
+    features = features or MEASUREMENTS
+    scaled = rows.withColumn("_scale", F.greatest(F.lit(1.0), *[F.abs(F.col(x)) / F.lit(1e290) for x in features]))
+    scored = scaled.withColumns({f"_z{c}": _z(c, features) for c in CLASSES})
+    return scored.withColumn("prediction", argmax3([F.col(f"_z{c}") for c in CLASSES])[0]).drop("_scale", *[f"_z{c}" for c in CLASSES])
+
+
 def argmax3(p: list[Column]) -> tuple[Column, Column]:
     """(prediction, confidence): the most probable class, ties to the lower class, and its probability."""
     pred = (

@@ -30,12 +30,13 @@ def train_loss(scores: DataFrame, run: str = "run_id") -> DataFrame:
     return scores.groupBy(run).agg(F.avg(sq).alias("train_loss"))
 
 
-def confusion_counts(scores: DataFrame, run: str = "run_id") -> DataFrame:
-    """Rows per (run, split, label, prediction) combination present."""
-    return scores.groupBy(run, "split", "label", "prediction").agg(F.count(F.lit(1)).alias("samples"))
+def confusion_counts(scores: DataFrame, run: str = "run_id", weight: str | None = None) -> DataFrame:
+    """Rows per (run, split, label, prediction) combination present; a row stands for ``weight`` equal ones."""
+    samples = F.sum(weight) if weight else F.count(F.lit(1))
+    return scores.groupBy(run, "split", "label", "prediction").agg(samples.alias("samples"))
 
 
-def _count_metrics(scores: DataFrame, run: str) -> DataFrame:
+def _count_metrics(scores: DataFrame, run: str, weight: str | None = None) -> DataFrame:
     """Accuracy, macro F1 and train loss of every run, all from its confusion counts: one scan of the scores."""
     n, hit, test = F.col("samples"), F.col("label") == F.col("prediction"), F.col("split") == "test"
     train, known = F.col("split") == "train", (F.col("label") == F.col("prediction")).isNotNull()
@@ -52,7 +53,7 @@ def _count_metrics(scores: DataFrame, run: str) -> DataFrame:
     nothing = {"tp": F.lit(0).cast("long"), "fn": F.lit(0).cast("long"), "tested": F.lit(0).cast("long"), "trained": F.lit(0).cast("long"), "loss": F.lit(0.0)}
     as_prediction = nothing | {"cls": F.col("prediction"), "fp": miss}
     entries = F.array(*[F.struct(*[e[k].alias(k) for k in as_label]) for e in (as_label, as_prediction)])
-    cells = confusion_counts(scores, run).select(run, F.explode(entries).alias("e")).select(run, "e.*")
+    cells = confusion_counts(scores, run, weight).select(run, F.explode(entries).alias("e")).select(run, "e.*")
     per_class = cells.groupBy(run, "cls").agg(*[F.sum(k).alias(k) for k in as_label if k != "cls"])
     f1 = F.try_divide(2.0 * F.col("tp"), 2.0 * F.col("tp") + F.col("fp") + F.col("fn"))
     return per_class.groupBy(run).agg(
@@ -67,7 +68,7 @@ def f1_macro(scores: DataFrame, run: str = "run_id") -> DataFrame:
     return _count_metrics(scores, run).select(run, "f1_macro")
 
 
-def score_ranges(scores: DataFrame, run: str = "run_id", classes: list[int] | None = None) -> DataFrame:
+def score_ranges(scores: DataFrame, run: str = "run_id", classes: list[int] | None = None, weight: str | None = None) -> DataFrame:
     """Positives ``p`` and negatives ``q`` of every distinct test score of a run and class, staged in sorted ranges.
 
     Spark picks the bounds of the ranges (``bucket``) from the scores themselves, so that they hold about as many
@@ -75,16 +76,17 @@ def score_ranges(scores: DataFrame, run: str = "run_id", classes: list[int] | No
     """
     classes = classes or CLASSES
     each = [F.struct(F.lit(c).alias("cls"), F.try_element_at("proba", F.lit(c + 1)).alias("score"), (F.col("label") == c).alias("pos")) for c in classes]
-    exploded = scores.where(F.col("split") == "test").select(run, F.explode(F.array(*each)).alias("e")).select(run, "e.*")
+    rows = F.col(weight) if weight else F.lit(1)
+    exploded = scores.where(F.col("split") == "test").select(run, rows.alias("rows"), F.explode(F.array(*each)).alias("e")).select(run, "rows", "e.*")
     counted = exploded.where("score is not null").groupBy(run, "cls", "score").agg(
-        F.count_if(F.col("pos")).alias("p"), F.count_if(~F.col("pos")).alias("q")
+        F.sum(F.when(F.col("pos"), F.col("rows")).otherwise(0)).alias("p"), F.sum(F.when(~F.col("pos"), F.col("rows")).otherwise(0)).alias("q")
     )
     ranged = counted.repartitionByRange(run, "cls", "score").withColumn("bucket", F.spark_partition_id())
     return stage_table(scores.sparkSession, ranged, "score-ranges")
 
 
-def _auc(scores: DataFrame, run: str, classes: list[int]) -> DataFrame:
-    per_score = score_ranges(scores, run, classes)
+def _auc(scores: DataFrame, run: str, classes: list[int], weight: str | None = None) -> DataFrame:
+    per_score = score_ranges(scores, run, classes, weight)
     before = Window.partitionBy(run, "cls").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     lower = per_score.groupBy(run, "cls", "bucket").agg(F.sum("q").alias("_q")).select(
         run, "cls", "bucket", F.coalesce(F.sum("_q").over(before), F.lit(0)).alias("q_before_bucket")
@@ -110,10 +112,14 @@ def auc_ovr(scores: DataFrame, run: str = "run_id", classes: list[int] | None =
     return _runs(scores, run).join(_auc(scores, run, classes or CLASSES), run, "left")
 
 
+def run_metrics(scores: DataFrame, run: str = "run_id", weight: str | None = None) -> DataFrame:
+    """Accuracy, macro F1, train loss and one-vs-rest AUC per run, unrounded; a row stands for ``weight`` equal ones."""
+    return _count_metrics(scores, run, weight).join(_auc(scores, run, CLASSES, weight), run, "left")
+
+
 def evaluate_runs(scores: DataFrame, run: str = "run_id", places: int = 4) -> DataFrame:
     """Accuracy, macro F1, one-vs-rest AUC and train loss per run, rounded half-to-even to ``places``."""
-    out = _count_metrics(scores, run).join(_auc(scores, run, CLASSES), run, "left")
-    return out.select(
+    return run_metrics(scores, run).select(
         run,
         F.bround("accuracy", places).alias("accuracy"),
         F.bround("f1_macro", places).alias("f1_macro"),

@@ -12,21 +12,21 @@ from sparkfeat.operators.registry import registry_state
 from sparkfeat.schemas import MEASUREMENTS
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """(request_id, valid, the four measurements, error) for each request body.
+def validate_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(request_id, ``keep``, valid, the four measurements, error) for each request body.
 
     Valid bodies are JSON objects holding the four lower-case measurement names, each a JSON number or a
     string holding a decimal number (surrounding white space allowed), all finite. ``error`` is
     'malformed' for a body that is not a JSON object, else 'missing:<name>' for the first absent or null
     field, else 'invalid:<name>' for the first non-number. Measurements are null unless valid.
     """
-    parsed = requests.select("request_id", jv.parse_object(F.col("body")).alias("_obj"))
+    parsed = requests.select("request_id", *keep, jv.parse_object(F.col("body")).alias("_obj"))
     raw = parsed.select(
-        "request_id", F.col("_obj").isNull().alias("_malformed"),
+        "request_id", *keep, F.col("_obj").isNull().alias("_malformed"),
         *[jv.field(F.col("_obj"), m).alias(f"_raw_{m}") for m in MEASUREMENTS],
     )
     num = raw.select(
-        "request_id", "_malformed",
+        "request_id", *keep, "_malformed",
         *[F.col(f"_raw_{m}").isNull().alias(f"_absent_{m}") for m in MEASUREMENTS],
         *[jv.as_double(F.col(f"_raw_{m}")).alias(m) for m in MEASUREMENTS],
     )
@@ -35,10 +35,10 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         error = error.when(F.col(f"_absent_{m}"), F.lit(f"missing:{m}"))
     for m in MEASUREMENTS:
         error = error.when(F.col(m).isNull(), F.lit(f"invalid:{m}"))
-    checked = num.select("request_id", error.alias("error"), *MEASUREMENTS)
+    checked = num.select("request_id", *keep, error.alias("error"), *MEASUREMENTS)
     valid = F.col("error").isNull()
     return fence(checked.select(
-        "request_id", valid.alias("valid"), *[F.when(valid, F.col(m)).alias(m) for m in MEASUREMENTS], "error"
+        "request_id", *keep, valid.alias("valid"), *[F.when(valid, F.col(m)).alias(m) for m in MEASUREMENTS], "error"
     ))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkfeat.operators import clean as cl
 from sparkfeat.operators import features as ft
+from sparkfeat.operators import history as hs
 from sparkfeat.operators import partitioning as pt
 from sparkfeat.operators import stats as st
 from sparkfeat.session import stage_table
@@ -102,6 +103,11 @@ def click_features_by_join(spark: SparkSession, folder: str) -> DataFrame:
     return ft.click_features(_staged_clean(spark, folder), strategy="join")
 
 
+def click_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known about each click's user and product just before the click."""
+    return hs.click_history_features(_clean(spark, folder))
+
+
 def click_preview(spark: SparkSession, folder: str) -> DataFrame:
     return st.preview(_clicks(spark, folder), 5)
 
@@ -272,3 +278,12 @@ KEY_SKEW_REPORT_SQL = """
 SELECT user_id, count(*) AS clicks, count(*) / (SELECT count(*) FROM click_log) AS share
 FROM click_log GROUP BY user_id ORDER BY clicks DESC, user_id ASC LIMIT 10
 """
+
+CLICK_HISTORY_FEATURES_SQL = f"""
+SELECT user_id, product_id, click_ts, count(*) OVER u AS user_clicks_before, CAST(coalesce(sum(page_views) OVER u, 0) AS BIGINT) AS user_views_before,
+  avg(purchase_amt) OVER u AS user_avg_purchase_before, (epoch_us(click_ts) - epoch_us(max(click_ts) OVER u)) / 1e6 AS seconds_since_last_click,
+  count(*) OVER p AS product_clicks_before, avg(purchase_amt) OVER p AS product_avg_purchase_before
+FROM ({CLEAN_CLICKS_SQL}) WHERE click_ts IS NOT NULL
+WINDOW u AS (PARTITION BY user_id ORDER BY epoch_us(click_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+  p AS (PARTITION BY product_id ORDER BY epoch_us(click_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

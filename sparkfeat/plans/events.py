@@ -145,3 +145,9 @@ def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 EVENT_QUARANTINE_SQL = f"""
 SELECT kafka_partition, kafka_offset, msg_key, msg_value, broker_ts, reason FROM ({DECODED_RAW_SQL}) WHERE NOT valid
 """
+
+STREAM_HEALTH_BY_MINUTE_SQL = f"""
+SELECT date_trunc('minute', broker_ts) AS minute_start, count(*) AS messages, count(*) FILTER (WHERE NOT valid) AS rejected,
+  avg(d) AS avg_delay_seconds, max(d) AS max_delay_seconds
+FROM (SELECT *, CASE WHEN valid THEN (epoch_us(broker_ts) - epoch_us(producer_ts)) / 1e6 END AS d FROM ({DECODED_RAW_SQL})) GROUP BY 1
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkfeat.operators import clean as cl
 from sparkfeat.operators import labelled as lb
+from sparkfeat.operators.splits import exact_split
 from sparkfeat.schemas import MEASUREMENTS
 from sparkfeat.sources.tables import read_table
 
@@ -48,6 +49,11 @@ def train_test_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
     return lb.train_test_split(scaled, seed).select("sample_id", "split")
 
 
+def exact_train_test_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """A split whose test set has exactly a fifth of the prepared rows, rounded up."""
+    return exact_split(lb.prepared_rows(_samples(spark, folder)), seed).select("sample_id", "split")
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 COMPLETE_SQL = (

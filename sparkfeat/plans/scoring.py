@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfeat.operators import scoring as sc
+from sparkfeat.operators.drift import request_drift
+from sparkfeat.operators.labelled import prepared_rows
+from sparkfeat.operators.revalidation import revalidate_versions
+from sparkfeat.plans.evaluation import ACCURACY_SQL, AUC_OVR_SQL, F1_MACRO_SQL
+from sparkfeat.plans.labelled import PREPARED_SQL
 from sparkfeat.plans.registry import registry_state_sql
 from sparkfeat.session import run_dir
 from sparkfeat.sources.tables import read_table
@@ -59,6 +64,17 @@ def request_scoring_job(spark: SparkSession, folder: str, run_id: str | None = N
     )
 
 
+def request_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each client's requests differ from the newest complete labelled rows."""
+    return request_drift(read_table(spark, folder, "scoring_requests"), prepared_rows(read_table(spark, folder, "flower_samples")))
+
+
+def registry_revalidation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registered version tested on all newest complete labelled rows, and the one that each model should serve."""
+    samples = prepared_rows(read_table(spark, folder, "flower_samples"))
+    return revalidate_versions(read_table(spark, folder, "registry_events"), read_table(spark, folder, "model_weights"), samples)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _DEC = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$"
@@ -154,3 +170,36 @@ v AS (SELECT * FROM ({VALIDATE_REQUESTS_SQL}) WHERE valid),
 p AS ({_proba_sql("(SELECT * FROM v CROSS JOIN m)")})
 SELECT request_id, model_version, {_ARGMAX_SQL} AS prediction, greatest(p0, p1, p2) AS confidence FROM p
 """
+
+REQUEST_DRIFT_REPORT_SQL = f"""
+WITH v AS (SELECT r.client, v.* FROM ({VALIDATE_REQUESTS_SQL}) v JOIN scoring_requests r USING (request_id) WHERE v.valid),
+r AS (UNPIVOT (SELECT client, sepal_length, sepal_width, petal_length, petal_width FROM v)
+      ON sepal_length, sepal_width, petal_length, petal_width INTO NAME measurement VALUE x),
+b AS (UNPIVOT (SELECT sepal_length, sepal_width, petal_length, petal_width FROM ({PREPARED_SQL}))
+      ON sepal_length, sepal_width, petal_length, petal_width INTO NAME measurement VALUE x),
+s AS (SELECT measurement, count(*) AS n, avg(x) AS mean, stddev_pop(x) AS sd, min(x) AS lo, max(x) AS hi FROM b GROUP BY 1),
+t AS (SELECT client, measurement, count(*) AS requests, avg(x) AS mean FROM r GROUP BY 1, 2),
+p AS (SELECT DISTINCT t.client, x.measurement, x.x FROM t JOIN (SELECT measurement, x FROM b UNION SELECT measurement, x FROM r) x USING (measurement)),
+rc AS (SELECT client, measurement, x, count(*) AS n FROM r GROUP BY ALL), bc AS (SELECT measurement, x, count(*) AS n FROM b GROUP BY ALL),
+c AS (SELECT p.client, p.measurement, sum(coalesce(rc.n, 0)) OVER w AS cr, sum(coalesce(bc.n, 0)) OVER w AS cb
+      FROM p LEFT JOIN rc USING (client, measurement, x) LEFT JOIN bc ON bc.measurement = p.measurement AND bc.x = p.x
+      WINDOW w AS (PARTITION BY p.client, p.measurement ORDER BY p.x)),
+g AS (SELECT client, measurement, max(abs(cr / t.requests - cb / s.n)) AS gap FROM c JOIN t USING (client, measurement) JOIN s USING (measurement) GROUP BY 1, 2),
+o AS (SELECT client, measurement, avg(CASE WHEN x < lo OR x > hi THEN 1.0 ELSE 0.0 END) AS share FROM r JOIN s USING (measurement) GROUP BY 1, 2)
+SELECT t.client, t.measurement, t.requests, (t.mean - s.mean) / CASE WHEN s.sd = 0 THEN 1.0 ELSE s.sd END AS mean_shift,
+  o.share AS outside_share, g.gap AS distribution_gap
+FROM t LEFT JOIN s USING (measurement) LEFT JOIN g USING (client, measurement) LEFT JOIN o USING (client, measurement)
+"""
+
+_Z = [f"(b{c} + w{c}[1] * sepal_length + w{c}[2] * sepal_width + w{c}[3] * petal_length + w{c}[4] * petal_width)" for c in range(3)]
+
+REGISTRY_REVALIDATION_SQL = f"""
+WITH st AS ({registry_state_sql("registry_events")}),
+rows AS (SELECT s.*, m.* FROM ({PREPARED_SQL}) s, ({_MODELS_SQL}) m WHERE m.run_id IN (SELECT run_id FROM st)),
+eval_scores AS (SELECT run_id, 'test' AS split, target AS label, [p0, p1, p2] AS proba,
+  CASE WHEN {_Z[0]} >= {_Z[1]} AND {_Z[0]} >= {_Z[2]} THEN 0 WHEN {_Z[1]} >= {_Z[2]} THEN 1 ELSE 2 END AS prediction FROM ({_proba_sql("rows")})),
+t AS (SELECT * FROM ({ACCURACY_SQL}) JOIN ({F1_MACRO_SQL}) USING (run_id) JOIN ({AUC_OVR_SQL}) USING (run_id)),
+j AS (SELECT model_name, model_version, stage, st.run_id, accuracy, f1_macro, auc_ovr,
+  coalesce(accuracy, 0) >= 0.90 AND coalesce(f1_macro, 0) >= 0.85 AND coalesce(auc_ovr, 0) >= 0.95 AS passed FROM st LEFT JOIN t USING (run_id))
+SELECT *, passed AND row_number() OVER (PARTITION BY model_name ORDER BY passed DESC, accuracy DESC, model_version DESC) = 1 AS recommended FROM j
+"""

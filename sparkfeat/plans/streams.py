@@ -31,6 +31,11 @@ def request_scoring_stream(spark: SparkSession, folder: str, run_id: str | None
     )
 
 
+def stream_health_by_minute(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Messages, rejects and delivery delays per minute of arrival, read as a stream."""
+    return jobs.health_by_minute(spark, table_path(folder, "stream_events"), root or run_dir(spark, "stream-health"))
+
+
 def publish_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the valid events as keyed messages to a landing folder, as a stream, and read all of the folder back."""
     root = root or run_dir(spark, "published")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from sparkfeat.operators import scoring as sc
 from sparkfeat.schemas import SCORING_REQUESTS, STREAM_EVENTS
@@ -194,6 +194,31 @@ def compact_user_totals(spark: SparkSession, root: str) -> int | None:
     return upto
 
 
+HEALTH_COLUMNS = ["minute_start", "messages", "rejected", "avg_delay_seconds", "max_delay_seconds"]
+
+
+def health_by_minute(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Messages, rejects and delivery delays per minute of arrival, kept up to date as messages arrive.
+
+    Minutes are event-time windows over ``broker_ts`` in the state store. They stay open: a message may land long after the
+    others of its minute and still counts. The state is one row a minute. Every trigger writes the minutes that changed to
+    ``<root>/updates/batch_id=<b>``; the table takes each minute from its latest batch.
+    """
+    decoded = ev.decode_events(read_stream(spark, source, STREAM_EVENTS, files_per_trigger))
+    delay = F.when(F.col("valid"), F.unix_micros("broker_ts") - F.unix_micros("producer_ts")) / 1_000_000
+    minutes = decoded.groupBy(F.window("broker_ts", "1 minute").alias("minute")).agg(
+        F.count("*").alias("messages"), F.count_if(~F.col("valid")).alias("rejected"), F.avg(delay).alias("avg_delay_seconds"), F.max(delay).alias("max_delay_seconds")
+    )
+    changed = minutes.select(F.col("minute.start").alias("minute_start"), *HEALTH_COLUMNS[1:])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
+
+    _run(changed.writeStream.outputMode("update").foreachBatch(write_batch), f"{root}/_checkpoint")
+    updates = _read_batches(spark, f"{root}/updates", StructType(changed.schema.fields).add("batch_id", IntegerType()))
+    return updates.groupBy("minute_start").agg(F.max_by(F.struct(*HEALTH_COLUMNS[1:]), "batch_id").alias("m")).select("minute_start", "m.*")
+
+
 SCORED_COLUMNS = ["request_id", "valid", "prediction", "confidence", "error"]
 
 
