@@ -14,7 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfeat.llm.blocks import arrays
@@ -114,18 +114,18 @@ def decode_row(symbols: bytes, share: bytes, blocks: list[dict], second_half: bo
 
 
 _BLOCK = pa.struct([("ids", pa.int64()), ("crc32", pa.int64()), ("start", pa.binary()), ("middle", pa.binary()), ("middle_word", pa.int64()), ("words", pa.binary())])
-_FIELDS = "seq long, doc_ids array<{id}>, lengths binary, symbols binary, share binary, blocks array<struct<ids:long,crc32:long,start:binary,middle:binary,middle_word:long,words:binary>>"
+_FIELDS = "seq long, before long, doc_ids array<{id}>, lengths binary, symbols binary, share binary, blocks array<struct<ids:long,crc32:long,start:binary,middle:binary,middle_word:long,words:binary>>"
 
 
 def _write(definition: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, seq = [], 0
+        held, seq, before = [], 0, 0
 
         def flush() -> pa.RecordBatch:
             names, lengths, ids = (pa.concat_arrays([h[0] for h in held]), *(np.concatenate([h[i] for h in held]) for i in (1, 2)))
             symbols, share, blocks = encode_row(ids)
             names = pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names)
-            return pa.record_batch([pa.array([seq]), names, *(pa.array([x], pa.binary()) for x in (lengths.astype(np.uint32).tobytes(), symbols, share)), pa.array([blocks], pa.list_(_BLOCK))], ["seq", "doc_ids", "lengths", "symbols", "share", "blocks"])
+            return pa.record_batch([pa.array([seq]), pa.array([before]), names, *(pa.array([x], pa.binary()) for x in (lengths.astype(np.uint32).tobytes(), symbols, share)), pa.array([blocks], pa.list_(_BLOCK))], ["seq", "before", "doc_ids", "lengths", "symbols", "share", "blocks"])
 
         for batch in batches:
             row = 0
@@ -133,9 +133,9 @@ def _write(definition: str, end: int):
                 ids, bounds = with_end(ids, bounds, end)
                 held.append((batch["id"].slice(row, len(bounds) - 1), np.diff(bounds), ids))
                 row += len(bounds) - 1
-                if sum(len(h[2]) for h in held) >= ROW_IDS:
+                if (size := sum(len(h[2]) for h in held)) >= ROW_IDS:
                     yield flush()
-                    held, seq = [], seq + 1
+                    held, seq, before = [], seq + 1, before + size
         if held:
             yield flush()
 
@@ -146,7 +146,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, id: str = "doc
     """Write the token ids of every document, each followed by ``end``, to the folder ``path`` by ascending id.
 
     Partition ``part`` of the folder holds the documents that follow those of the parts before it; ``seq`` orders the
-    rows of a part. Null ids come first; a null or empty text is the end id alone; equal ids are ordered by text.
+    rows of a part, and ``before`` counts the ids of its earlier rows. Null ids come first; a null or empty text is the end id alone; equal ids are ordered by text.
     """
     texts = documents.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     parts = max(1, texts.rdd.getNumPartitions())
@@ -156,32 +156,37 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, id: str = "doc
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of coded rows, a block at a time."""
+    encoder.cache_clear()  # a worker that wrote ids before has no more use for what it learned
     for batch in batches:
         for i in range(len(batch)):
             names, first = batch["doc_ids"][i].values, batch["first"][i].as_py()
-            lengths = arrays(batch["lengths"].slice(i, 1), np.uint32)[0].astype(np.int64)
-            ids = np.concatenate(list(decode_row(batch["symbols"][i].as_py(), batch["share"][i].as_py(), batch["blocks"][i].as_py())))
-            stops = np.cumsum(lengths)
-            raw = memoryview(ids.astype("<u4").tobytes())
-            for a in range(0, len(names), 1000):  # a few megabytes at a time
-                spans = list(zip((stops - lengths)[a : a + 1000].tolist(), stops[a : a + 1000].tolist(), strict=True))
-                yield pa.record_batch({"id": names.slice(a, 1000), "start": [first + x for x, _ in spans], "ids": pa.array([raw[4 * x : 4 * y] for x, y in spans], pa.binary())})
+            stops = np.cumsum(arrays(batch["lengths"].slice(i, 1), np.uint32)[0], dtype=np.int64)
+            done, given, left = 0, 0, np.zeros(0, "<u4")  # documents and ids handed out, and the ids of the next document so far
+            for block in decode_row(batch["symbols"][i].as_py(), batch["share"][i].as_py(), batch["blocks"][i].as_py()):
+                left = np.concatenate([left, block.astype("<u4")])
+                last = int(np.searchsorted(stops, given + len(left), "right"))
+                for a in range(done, last, 1000):  # a few megabytes at a time
+                    cuts = [given, *stops[a : min(a + 1000, last)].tolist()]
+                    raw = memoryview(left[: cuts[-1] - given].tobytes())
+                    spans = [raw[4 * (x - given) : 4 * (y - given)] for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
+                    yield pa.record_batch({"id": names.slice(a, len(spans)), "start": [first + x for x in cuts[:-1]], "ids": pa.array(spans, pa.binary())})
+                    left, given = left[cuts[-1] - given :], cuts[-1]
+                done = last
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a folder of token files: ``id``, ``start`` (ids of all documents before it) and ``ids``, 32-bit little-endian."""
     rows = spark.read.parquet(path)
     kind = rows.schema["doc_ids"].dataType.elementType.simpleString()
-    sizes = rows.select("part", "seq", F.expr("aggregate(blocks.ids, 0L, (a, x) -> a + x)").alias("n"))
+    sizes = rows.select("part", F.expr("aggregate(blocks.ids, 0L, (a, x) -> a + x)").alias("n"))
     total, offsets = 0, []
     for part, n in sorted(sizes.groupBy("part").agg(F.sum("n")).collect()):  # one row for each partition written
         offsets.append((part, total))
         total += n
-    inside = Window.partitionBy("part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("part", "seq", F.coalesce(F.sum("n").over(inside), F.lit(0)).alias("inside"))
-    starts = before.join(spark.createDataFrame(offsets, "part int, first long"), "part").select("part", "seq", (F.col("first") + F.col("inside")).alias("first"))
-    placed = rows.join(starts, ["part", "seq"])  # coded rows are moved, if any: the ids are many times larger
-    return placed.mapInArrow(_read, f"id {kind}, start long, ids binary")
+    starts = F.broadcast(spark.createDataFrame(offsets, "part int, offset long"))  # as many rows, so that coded rows stay where they are
+    placed = rows.join(starts, "part").withColumn("first", F.col("offset") + F.col("before"))
+    return placed.select("doc_ids", "first", "lengths", "symbols", "share", "blocks").mapInArrow(_read, f"id {kind}, start long, ids binary")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
