@@ -77,8 +77,8 @@ class Encoder:
         self.pool = np.concatenate([self.pool, ids])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For consecutive texts, a few megabytes at a time: all their ids, and where each text's ids start and end."""
-        for chunk in W.chunks(texts, 4 << 20):
+        """For consecutive texts, about a megabyte at a time: all their ids, and where each text's ids start and end."""
+        for chunk in W.chunks(texts):
             data = chunk.data
             kind = _KIND[data]
             cut = np.zeros(len(kind) + 1, bool)
