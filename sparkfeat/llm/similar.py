@@ -46,7 +46,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 class Bands:
-    """Bands of set sizes, and how far similar sets may differ. Sizes of similar sets lie in one band or in neighbours."""
+    """Bands of set sizes, and how far similar sets may differ."""
 
     def __init__(self, similarity: Fraction):
         self.t = similarity
@@ -60,13 +60,14 @@ class Bands:
         return int(size / self.t)
 
     def of(self, size: int) -> Iterator[tuple[int, int]]:
-        """The bands (first and last size) in which a set of ``size`` meets similar ones at least as large or in its band."""
+        """The bands (first and last size) of a set: its own, and those above it in which similar ones may lie."""
         first = 1
         while (end := max(first + 1, first * 3 // 2)) <= size:
             first = end
         yield first, end - 1
-        if self.largest(size) >= end:
-            yield end, max(end + 1, end * 3 // 2) - 1
+        while self.largest(size) >= end:
+            first, end = end, max(end + 1, end * 3 // 2)
+            yield first, end - 1
 
     def sketches(self, size: int) -> Iterator[tuple[int, int, int]]:
         """For each band of a set: its first size, the blocks of the sketch there, and how many of them are spare."""
@@ -261,6 +262,17 @@ def _apart(bands: Bands):
     return run
 
 
+def _different_lists(members: DataFrame) -> DataFrame:
+    """The members of one key out of all keys that have the same ones: near copies share most of their keys.
+
+    Lists are told apart by their length and a 64-bit sum of hashes.
+    """
+    code = F.xxhash64("node")
+    low, high = F.sum(code.bitwiseAND(F.lit((1 << 32) - 1))).alias("low"), F.sum(F.shiftrightunsigned(code, 32)).alias("high")
+    lists = members.groupBy("key").agg(low, high, F.count("*").alias("n")).where("n > 1")
+    return members.join(lists.groupBy("low", "high", "n").agg(F.min("key").alias("key")).select("key"), "key", "left_semi").distinct()
+
+
 def _small(rows: DataFrame) -> DataFrame:
     """The rows (one or two numbers each), to be sent to every executor if they are few."""
     return F.broadcast(rows) if rows.count() <= SMALL_ROWS else rows
@@ -276,7 +288,7 @@ def _groups(texts: DataFrame, width: int, bands: Bands, stage: Callable[[DataFra
     total = signed.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
     # keys are made from the texts again: written beside the sketches, they would take about as much disk as the texts
     dealt = texts.select("text").mapInArrow(_deal(width, bands, B.power_of_two(16 * total / B.SHARD_BYTES)), "shard long, keys binary, nodes binary, shared binary")
-    members = stage(dealt.groupBy("shard").applyInArrow(_shared_keys, "key long, node long").distinct())
+    members = stage(_different_lists(stage(dealt.groupBy("shard").applyInArrow(_shared_keys, "key long, node long"))))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The similar ones among the pairs; only the texts that these name are read."""

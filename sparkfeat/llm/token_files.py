@@ -24,7 +24,7 @@ from sparkfeat.sources.tables import table_path
 
 LANES = 2048
 BLOCK_IDS = 128 * LANES
-ROW_IDS = 16 * BLOCK_IDS
+ROW_IDS = 4 * BLOCK_IDS
 SCALE_BITS = 22  # frequencies sum to 2^22
 LOW = np.uint64(1 << 31)  # states are at least this; 32 bits move at a time
 HALF = np.uint64(32)

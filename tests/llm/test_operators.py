@@ -60,6 +60,31 @@ def test_similar_documents(docs, texts):
     assert len(set(root.values())) < len(root)
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.6, 0.8])
+def test_links_at_lower_similarities(spark, similarity):
+    """Sets of one word a shingle, of all sizes, cut from each other or with words changed; some share a large part with all."""
+    draw = random.Random(9)
+    every = [f"w{i}" for i in range(4000)]
+    sets = []
+    for size in (1, 2, 3, 5, 8, 13, 20, 33, 60, 100, 180):
+        for common in (0, size // 2, size):
+            base = every[:common] + draw.sample(every, size)
+            sets += [base, base[: max(1, int(size * draw.uniform(0.5, 1)))], base + draw.sample(every, draw.randint(0, size))]
+    sets = [set(s) for s in sets]
+    root = list(range(len(sets)))
+    for _ in sets:
+        before = list(root)
+        for a in range(len(sets)):
+            for b in range(a):
+                if len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    rows = spark.createDataFrame([(i, " ".join(sorted(s))) for i, s in enumerate(sets)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar.similar_documents(rows, width=1, similarity=similarity).collect()}
+    assert found == dict(enumerate(root)) and len(set(root)) < len(root)
+
+
 def test_repeated_passages(docs, texts):
     seen, expected = set(), {}
     for i, t in sorted(texts.items()):
