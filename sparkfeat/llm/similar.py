@@ -262,17 +262,6 @@ def _apart(bands: Bands):
     return run
 
 
-def _different_lists(members: DataFrame) -> DataFrame:
-    """The members of one key out of all keys that have the same ones: near copies share most of their keys.
-
-    Lists are told apart by their length and a 64-bit sum of hashes.
-    """
-    code = F.xxhash64("node")
-    low, high = F.sum(code.bitwiseAND(F.lit((1 << 32) - 1))).alias("low"), F.sum(F.shiftrightunsigned(code, 32)).alias("high")
-    lists = members.groupBy("key").agg(low, high, F.count("*").alias("n")).where("n > 1")
-    return members.join(lists.groupBy("low", "high", "n").agg(F.min("key").alias("key")).select("key"), "key", "left_semi").distinct()
-
-
 def _small(rows: DataFrame) -> DataFrame:
     """The rows (one or two numbers each), to be sent to every executor if they are few."""
     return F.broadcast(rows) if rows.count() <= SMALL_ROWS else rows
@@ -288,7 +277,8 @@ def _groups(texts: DataFrame, width: int, bands: Bands, stage: Callable[[DataFra
     total = signed.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
     # keys are made from the texts again: written beside the sketches, they would take about as much disk as the texts
     dealt = texts.select("text").mapInArrow(_deal(width, bands, B.power_of_two(16 * total / B.SHARD_BYTES)), "shard long, keys binary, nodes binary, shared binary")
-    members = stage(_different_lists(stage(dealt.groupBy("shard").applyInArrow(_shared_keys, "key long, node long"))))
+    # a node may have a key twice, from two tasks that saw the same set; that costs less than looking for it
+    members = stage(dealt.groupBy("shard").applyInArrow(_shared_keys, "key long, node long"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The similar ones among the pairs; only the texts that these name are read."""
@@ -311,8 +301,9 @@ def _groups(texts: DataFrame, width: int, bands: Bands, stage: Callable[[DataFra
 
     links, alone = None, members
     while True:
-        popular = alone.groupBy("node").agg(F.count("*").alias("known"))
-        centres = alone.join(popular, "node").groupBy("key").agg(F.max(F.struct("known", "node")).alias("top"), F.count("*").alias("n")).where("n > 1").select("key", F.col("top.node").alias("centre"))
+        popular = _small(stage(alone.groupBy("node").agg((F.shiftleft(F.count("*"), 32) + F.col("node").bitwiseAND(F.lit((1 << 32) - 1))).alias("known"))))
+        # the rows of a key lie together as long as they aren't moved, so that few partial results are
+        centres = alone.join(popular, "node").groupBy("key").agg(F.max_by("node", "known").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
         tried = stage(alone.join(centres, "key").where("node != centre"))
         found = verified(near(tried.select("node", "centre").distinct()))
         links = found if links is None else links.unionByName(found)
