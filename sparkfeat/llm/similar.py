@@ -176,7 +176,7 @@ def _deal(width: int, bands: Bands, shards: int):
 
 
 def _shared_keys(table: pa.Table) -> pa.Table:
-    """(key, node) for the keys of a shard that several nodes have."""
+    """(key, node) for the keys of a shard that several nodes have, and the node of each key that has most keys here."""
     keys, nodes = (np.concatenate(B.arrays(table[c], k)) for c, k in (("keys", np.uint64), ("nodes", np.int64)))
     if table["shard"][0].as_py() >= 0:
         known = np.concatenate([np.unpackbits(x, count=len(k)) for x, k in zip(B.arrays(table["shared"], np.uint8), B.arrays(table["keys"], np.uint64), strict=True)]).astype(bool)
@@ -187,7 +187,17 @@ def _shared_keys(table: pa.Table) -> pa.Table:
         same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
         kept = same[1:] | same[:-1] | known
         keys, nodes = keys[kept], nodes[kept]
-    return pa.table({"key": keys.view(np.int64), "node": nodes})
+    else:
+        order = np.argsort(keys, kind="stable")
+        keys, nodes = keys[order], nodes[order]
+    if len(keys):
+        _, place, often = np.unique(nodes, return_inverse=True, return_counts=True)
+        head = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        size = np.diff(np.append(head, len(keys)))
+        known = often[place]
+        top = np.lexsort((nodes, known, np.repeat(np.arange(len(head)), size)))[head + size - 1]
+        return pa.table({"key": keys.view(np.int64), "node": nodes, "centre": np.repeat(nodes[top], size), "known": np.repeat(known[top], size)})
+    return pa.table({"key": keys.view(np.int64), "node": nodes, "centre": nodes, "known": nodes})
 
 
 def _sets(width: int):
@@ -278,7 +288,7 @@ def _groups(texts: DataFrame, width: int, bands: Bands, stage: Callable[[DataFra
     # keys are made from the texts again: written beside the sketches, they would take about as much disk as the texts
     dealt = texts.select("text").mapInArrow(_deal(width, bands, B.power_of_two(16 * total / B.SHARD_BYTES)), "shard long, keys binary, nodes binary, shared binary")
     # a node may have a key twice, from two tasks that saw the same set; that costs less than looking for it
-    members = stage(dealt.groupBy("shard").applyInArrow(_shared_keys, "key long, node long"))
+    members = stage(dealt.groupBy("shard").applyInArrow(_shared_keys, "key long, node long, centre long, known long"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The similar ones among the pairs; only the texts that these name are read."""
@@ -299,14 +309,21 @@ def _groups(texts: DataFrame, width: int, bands: Bands, stage: Callable[[DataFra
         both = one.join(nodes.select(F.col("node").alias("centre"), F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch")), "centre")
         return both.select("node", "centre", "size", "sketch", "centre_size", "centre_sketch").mapInArrow(_near(bands), "node long, centre long")
 
-    links, alone = None, members
+    # link each node with one centre first: keys whose members then lie in one component need no further comparison
+    best = members.where("node != centre").groupBy("node").agg(F.max_by("centre", "known").alias("centre"))
+    links = verified(near(best))
+    rooted = members.select("key", "node").join(_small(stage(components(links.toDF("a", "b"), stage))), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("key")
+    members = stage(members.select("key", "node").join(_small(stage(mixed)), "key", "left_semi"))
+
+    alone = members
     while True:
         popular = _small(stage(alone.groupBy("node").agg((F.shiftleft(F.count("*"), 32) + F.col("node").bitwiseAND(F.lit((1 << 32) - 1))).alias("known"))))
         # the rows of a key lie together as long as they aren't moved, so that few partial results are
         centres = alone.join(popular, "node").groupBy("key").agg(F.max_by("node", "known").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
         tried = stage(alone.join(centres, "key").where("node != centre"))
         found = verified(near(tried.select("node", "centre").distinct()))
-        links = found if links is None else links.unionByName(found)
+        links = links.unionByName(found)
         alone = stage(tried.join(found, ["node", "centre"], "left_anti").select("key", "node"))
         if 8 * found.count() <= tried.select("node").distinct().count():
             break  # few members have found their centre; the rest is compared below
