@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkfeat.operators import clean as cl
 from sparkfeat.operators import labelled as lb
 from sparkfeat.operators.splits import exact_split
+from sparkfeat.operators.versions import version_diff
 from sparkfeat.schemas import MEASUREMENTS
 from sparkfeat.sources.tables import read_table
 
@@ -54,6 +55,11 @@ def exact_train_test_split(spark: SparkSession, folder: str, seed: int = 42) ->
     return exact_split(lb.prepared_rows(_samples(spark, folder)), seed).select("sample_id", "split")
 
 
+def dataset_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in the labelled data from each version to the next."""
+    return version_diff(_samples(spark, folder))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 COMPLETE_SQL = (
@@ -93,3 +99,11 @@ m AS (SELECT {", ".join(f"avg({c}) AS {c}_m, stddev_pop({c}) AS {c}_s" for c in
 SELECT sample_id, {", ".join(f"({c} - {c}_m) / CASE WHEN {c}_s = 0 THEN 1.0 ELSE {c}_s END AS {c}" for c in MEASUREMENTS)}, target
 FROM p CROSS JOIN m
 """
+
+DATASET_VERSION_DIFF_SQL = """
+WITH s AS (SELECT DISTINCT ON (sample_id) data_version, sepal_length, sepal_width, petal_length, petal_width, target FROM flower_samples),
+v AS (SELECT data_version, lag(data_version) OVER (ORDER BY data_version) AS previous_version FROM (SELECT DISTINCT data_version FROM s)),
+u AS (SELECT v.*, s.* EXCLUDE (data_version), 0 AS b, 1 AS a FROM v JOIN s ON s.data_version = v.data_version WHERE previous_version IS NOT NULL
+      UNION ALL SELECT v.*, s.* EXCLUDE (data_version), 1, 0 FROM v JOIN s ON s.data_version = v.previous_version)
+SELECT * EXCLUDE (a, b), CAST(sum(b) AS BIGINT) AS rows_before, CAST(sum(a) AS BIGINT) AS rows_after FROM u GROUP BY ALL HAVING sum(a) <> sum(b)
+"""

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkfeat.functions import running
-from sparkfeat.operators import drift, history, splits
+from sparkfeat.operators import drift, history, splits, versions
 from sparkfeat.plans import clicks, events, labelled, scoring, streams
-from sparkfeat.schemas import CLICK_LOG, MEASUREMENTS, SCORING_REQUESTS, STREAM_EVENTS
+from sparkfeat.schemas import CLICK_LOG, FLOWER_SAMPLES, MEASUREMENTS, SCORING_REQUESTS, STREAM_EVENTS
 from sparkfeat.sources.tables import read_table
 from sparkfeat.streaming import jobs
 from tests.compare import assert_matches_sql, assert_same_rows, spark_rows
@@ -21,6 +21,7 @@ QUERIES = {
     "history": (clicks.click_history_features, clicks.CLICK_HISTORY_FEATURES_SQL),
     "drift": (scoring.request_drift_report, scoring.REQUEST_DRIFT_REPORT_SQL),
     "revalidation": (scoring.registry_revalidation, scoring.REGISTRY_REVALIDATION_SQL),
+    "versions": (labelled.dataset_version_diff, labelled.DATASET_VERSION_DIFF_SQL),
     "health": (streams.stream_health_by_minute, events.STREAM_HEALTH_BY_MINUTE_SQL),
 }
 
@@ -103,6 +104,15 @@ def test_stream_health_after_a_restart(spark, odd):
     assert jobs.health_by_minute(spark, nothing, tempfile.mkdtemp(prefix="health-")).collect() == []
 
 
+def test_version_diff_of_alike_versions(spark):
+    nan = math.nan
+    first = [(0.0, None, nan, 1.0, 1), (0.0, None, nan, 1.0, 1), (None, 0.0, nan, 1.0, 1), (5.0, 1.0, 1.0, 1.0, None)]
+    second = [(-0.0, None, nan, 1.0, 1), (0.0, None, nan, 1.0, 1), (0.0, None, None, 1.0, 1), (5.0, 1.0, 1.0, 1.0, None)]
+    rows = [(i, v, *r) for i, (v, r) in enumerate([("1", r) for r in first] + [("2", r) for r in second] + [("3", r) for r in second])]
+    found = versions.version_diff(spark.createDataFrame(rows + rows[:3], FLOWER_SAMPLES))
+    assert_same_rows(spark_rows(found), [("2", "1", None, 0.0, nan, 1.0, 1, 1, 0), ("2", "1", 0.0, None, None, 1.0, 1, 0, 1)])
+
+
 def test_exact_split(spark, sf001, monkeypatch):
     ids = spark.range(1003).select(F.col("id").alias("sample_id"))
     for bits in (16, 3):  # few ranges a step need more steps
