@@ -108,7 +108,8 @@ def event_dedup(decoded_raw: DataFrame) -> DataFrame:
     """
     valid = decoded_raw.where(F.col("valid"))
     rest = ["broker_ts", "kafka_partition", "kafka_offset"] + EVENT_FIELDS
-    first = valid.groupBy("msg_key", "msg_value").agg(F.min(F.struct(*rest)).alias("_first"))
+    message = F.sha2(F.to_json(F.struct("msg_key", "msg_value")), 256).alias("_message")  # the texts themselves aren't moved
+    first = valid.select(message, *rest).groupBy("_message").agg(F.min(F.struct(*rest)).alias("_first"))
     return first.select("_first.*").select(*DECODED_COLUMNS)
 
 
