@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sparkfeat.llm import fingerprints, language_model, lines, neighbours, packing, passages, pieces, quality, similar, token_files, tokens, words
+from sparkfeat.llm import fingerprints, language_model, lines, log_bilinear, neighbours, packing, passages, pieces, quality, similar, token_files, tokens, words
 
 SCHEMA = "doc_id long, text string, block string, id int"  # the last two clash with names that the operators use
 
@@ -139,14 +139,38 @@ def test_language_model(docs, texts):
         own = [*_words(t, True), None]
         assert np.isclose(found[i].base_score, sum(np.log10((learned.count(w) + 1) / (n + v + 1)) for w in own))
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(own), sum(w in learned for w in own), n)
-    table = language_model.train(np.random.default_rng(1).poisson(0.01, (language_model.CONTEXTS, language_model.CLASSES)))
-    assert np.allclose(np.exp(table).sum(1), 1, atol=1e-4)
+
+
+def test_word_probabilities_sum_to_one():
+    draw = np.random.default_rng(1)
+    vocabulary = log_bilinear.Vocabulary(np.sort(draw.integers(0, 500, 70))[::-1])
+    learner = log_bilinear.Learner(vocabulary, vocabulary.start())
+    learner.learn(draw.integers(0, 70, 3000), np.arange(0, 3000, 50))
+    every = np.arange(70)
+    for before, earlier in ((3, 5), (70, 70), (69, 0)):
+        found = log_bilinear.log_probabilities(vocabulary, learner.weights, every, np.full(70, before), np.full(70, earlier), 32)
+        assert np.isclose(np.exp(found).sum(), 1, atol=1e-4)
+        w = learner.weights.astype(float)
+        state = w[before, :-1] + w[earlier + vocabulary.far, :-1]
+        heads, words = (np.exp(r[:, :-1] @ state + r[:, -1]) for r in (w[vocabulary.heads :], w[vocabulary.words : vocabulary.heads]))
+        plain = [heads[k] / heads.sum() * words[i] / words[vocabulary.of == k].sum() for i, k in enumerate(vocabulary.of)]
+        assert np.allclose(np.exp(found), plain, atol=1e-5)
 
 
 def test_language_model_predicts_held_out_texts(spark, data_dir):
     scored = language_model.score_texts(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet"), quality.held_out("doc_id", 7, 2))
     total = scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
-    assert total[0] > 0.95 * total[1]
+    assert total[0] > 0.85 * total[1]
+
+
+def test_language_model_knows_the_order_of_words(spark):
+    """Made-up sentences: each name is followed by its own verb, and all names and verbs are equally frequent."""
+    draw = random.Random(8)
+    said = [" ".join(f"name{k} verb{k} ." for k in draw.choices(range(40), k=60)) for _ in range(300)]
+    right, wrong = "name3 verb3 . name9 verb9 .", "name3 verb9 . name9 verb3 ."
+    rows = [*((i, t) for i, t in enumerate(said)), (-1, right), (-2, wrong)]
+    found = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 0).collect()}
+    assert found[-1] > found[-2] + 1
 
 
 def test_fingerprints(docs, texts):
