@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkfeat.operators import intervals
 from sparkfeat.operators import metrics as mt
 from sparkfeat.sources.tables import read_table
 
@@ -36,6 +37,11 @@ def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     return mt.confusion_counts(_scores(spark, folder))
 
 
+def metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Which differences between runs are real: a 95 % interval for each run's test metrics."""
+    return intervals.metric_intervals(_scores(spark, folder))
+
+
 def run_metrics_upsert(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Merge freshly evaluated metrics into the run table and return the updated table.
 
