@@ -66,9 +66,9 @@ class Tables:
             np.add.at(self.sum, cell, digest * times.view(np.uint64))
             np.add.at(self.check, cell, check * times.view(np.uint64))
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Recover the digests: their tables, the digests, and for every table whether nothing is left in it."""
-        owners, digests = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Recover the digests: their tables, the digests, their signs, and for every table whether nothing is left in it."""
+        owners, digests, signs = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         look = np.flatnonzero(self.count)
         while len(look):
             look = look[np.abs(self.count[look]) == 1]
@@ -82,16 +82,17 @@ class Tables:
                 break
             owners.append(owner[one])
             digests.append(digest[one])
+            signs.append(sign[one])
             self.add(owner[one], digest[one], -sign[one])
             look = np.flatnonzero(self.count)
         left = np.add.reduceat(((self.count != 0) | (self.sum != 0)).astype(np.int64), self.start) if len(self.start) else self.start
-        return np.concatenate(owners), np.concatenate(digests), left == 0
+        return np.concatenate(owners), np.concatenate(digests), np.concatenate(signs), left == 0
 
 
-def likeness(n: int, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """For ``n`` pairs of texts, the share of their passages that the recovered differences leave in common."""
+def differences(n: int, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages that only one text of each of ``n`` pairs has: pair, digest, and 1 for the first text or -1 for the second."""
     total = np.bincount(a[0], minlength=n) + np.bincount(b[0], minlength=n)
-    apart, todo, cells = np.zeros(n, np.int64), np.arange(n), np.full(n, CELLS)
+    todo, cells, results = np.arange(n), np.full(n, CELLS), [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     while len(todo):
         place = np.full(n, -1)
         place[todo] = np.arange(len(todo))
@@ -99,11 +100,18 @@ def likeness(n: int, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
         for (owner, digest), sign in ((a, 1), (b, -1)):
             here = place[owner] >= 0
             tables.add(place[owner[here]], digest[here], sign)
-        found, _, whole = tables.peel()
-        apart[todo] = np.bincount(found, minlength=len(todo))
+        owner, digest, sign, whole = tables.peel()
+        done = whole[owner]
+        results.append((todo[owner[done]], digest[done], sign[done]))
         todo = todo[~whole]
         cells[todo] = np.maximum(2 * cells[todo], 3 * (total[todo] // 2))
-    return 1 - apart / np.maximum(total, 1)
+    return tuple(np.concatenate(x) for x in zip(*results, strict=True))
+
+
+def likeness(n: int, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """For ``n`` pairs of texts, the share of their passages that the recovered differences leave in common."""
+    total = np.bincount(a[0], minlength=n) + np.bincount(b[0], minlength=n)
+    return 1 - np.bincount(differences(n, a, b)[0], minlength=n) / np.maximum(total, 1)
 
 
 def _strings(n: int, found: tuple[np.ndarray, np.ndarray]) -> list[str]:
@@ -173,6 +181,39 @@ def fingerprint_documents(documents: DataFrame, id: str = "doc_id", text: str =
     return done.unionByName(edges.mapInArrow(finish, fields)).withColumnRenamed("id", id)
 
 
+def changed_passages(older: DataFrame, newer: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The digests of the passages that only one of two versions of a document has.
+
+    Returns a row for each ``id`` of either version, with the arrays ``removed`` and ``added`` in ascending order; both are
+    empty where the passages are the same. A text that is null or missing from a version is empty. Rows that share an id,
+    or have none, are paired by ascending text.
+    """
+    order = Window.partitionBy("id").orderBy("text")
+    sides = [
+        d.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).alias("text")).withColumn("copy", F.row_number().over(order)).alias(name)
+        for d, name in ((older, "older"), (newer, "newer"))
+    ]
+    same = F.col("older.id").eqNullSafe(F.col("newer.id")) & (F.col("older.copy") == F.col("newer.copy"))
+    pairs = sides[0].join(sides[1], same, "full").select(
+        F.coalesce("older.id", "newer.id").alias("id"), F.coalesce("older.text", F.lit("")).alias("older"), F.coalesce("newer.text", F.lit("")).alias("newer")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                owner, digest, sign = differences(len(part), passages(part["older"]), passages(part["newer"]))
+                lists = []
+                for side in (1, -1):
+                    own, found = owner[sign == side], digest[sign == side].view(np.int64)
+                    places = np.concatenate([[0], np.cumsum(np.bincount(own, minlength=len(part)))]).astype(np.int32)
+                    lists.append(pa.ListArray.from_arrays(places, found[np.lexsort((found, own))]))
+                yield pa.record_batch([part["id"], *lists], ["id", "removed", "added"])
+
+    kind = pairs.schema["id"].dataType.simpleString()
+    return pairs.mapInArrow(compare, f"id {kind}, removed array<long>, added array<long>").withColumnRenamed("id", id)
+
+
 def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of their edited versions."""
     return fingerprint_documents(spark.read.parquet(table_path(folder, "documents")))

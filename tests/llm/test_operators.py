@@ -187,6 +187,17 @@ def test_fingerprints(docs, texts):
     assert found[3].fingerprint == found[18].fingerprint  # equal texts
 
 
+def test_changed_passages(spark, docs, texts):
+    order = sorted(texts)
+    newer = {i: texts[j] for i, j in zip(order[2:], order[:-2], strict=True)} | {order[4]: texts[order[4]] + " and one more", 1000: "new\nlines", None: None}
+    found = {r.doc_id: r for r in fingerprints.changed_passages(docs, spark.createDataFrame(list(newer.items()), "doc_id long, text string")).collect()}
+    assert set(found) == set(texts) | set(newer)
+    for i, r in found.items():
+        old, new = (set(fingerprints.passages(pa.array([t.get(i) or ""]))[1].view(np.int64).tolist()) for t in (texts, newer))
+        assert (r.removed, r.added) == (sorted(old - new), sorted(new - old))
+    assert fingerprints.changed_passages(docs.limit(0), docs.limit(0)).isEmpty()
+
+
 def test_patience_and_shared_lines(spark):
     assert lines.patience([1, 2, 3, 9, 4], [7, 1, 2, 8, 9, 4]) == [(0, 1), (1, 2), (3, 4), (4, 5)]
     rows = [(1, "a b c\nd e f\ng h i"), (2, "new one here\nd e f\ng h i\n\nx"), (3, None), (4, ""), (5, "x\ny"), (None, "a b c")]
