@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkfeat.operators import intervals
+from sparkfeat.operators import intervals, leakage
 from sparkfeat.operators import metrics as mt
 from sparkfeat.sources.tables import read_table
 
@@ -42,6 +42,11 @@ def metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return intervals.metric_intervals(_scores(spark, folder))
 
 
+def split_leakage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far test samples that repeat a training sample flatter each run's accuracy."""
+    return leakage.split_leakage(_scores(spark, folder), read_table(spark, folder, "flower_samples"))
+
+
 def run_metrics_upsert(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Merge freshly evaluated metrics into the run table and return the updated table.
 
@@ -108,3 +113,22 @@ SELECT a.run_id, round_even(accuracy, 4) AS accuracy, round_even(f1_macro, 4) AS
        round_even(auc_ovr, 4) AS auc_ovr, round_even(train_loss, 4) AS train_loss
 FROM a JOIN f USING (run_id) JOIN u USING (run_id) JOIN l USING (run_id)
 """
+
+SPLIT_LEAKAGE_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT ON (sample_id) * FROM flower_samples),
+e AS (
+  SELECT row_number() OVER () AS n, s.run_id, s.split, s.label, s.prediction,
+    m.sepal_length AS a, m.sepal_width AS b, m.petal_length AS c, m.petal_width AS d
+  FROM eval_scores s LEFT JOIN m USING (sample_id)),
+t AS (
+  SELECT e.*, EXISTS (
+    SELECT 1 FROM e AS o WHERE o.split = 'train' AND o.run_id = e.run_id AND o.label = e.label
+      AND o.a = e.a AND o.b = e.b AND o.c = e.c AND o.d = e.d
+      AND NOT (isnan(o.a) OR isnan(o.b) OR isnan(o.c) OR isnan(o.d))) AS leaked
+  FROM e)
+SELECT run_id, count(*) FILTER (WHERE split = 'test') AS test_rows,
+  count(*) FILTER (WHERE split = 'test' AND leaked) AS leaked_rows,
+  avg(CAST(label = prediction AS DOUBLE)) FILTER (WHERE split = 'test' AND leaked) AS leaked_accuracy,
+  avg(CAST(label = prediction AS DOUBLE)) FILTER (WHERE split = 'test' AND NOT leaked) AS clean_accuracy
+FROM t GROUP BY run_id
+"""

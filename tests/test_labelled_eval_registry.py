@@ -17,6 +17,7 @@ SQL_CHECKED = [
     (evaluation, "train_loss", evaluation.TRAIN_LOSS_SQL),
     (evaluation, "evaluate_runs", evaluation.EVALUATE_RUNS_SQL),
     (evaluation, "confusion_counts", evaluation.CONFUSION_COUNTS_SQL),
+    (evaluation, "split_leakage_report", evaluation.SPLIT_LEAKAGE_REPORT_SQL),
     (registry, "quality_gate", registry.QUALITY_GATE_SQL),
     (registry, "run_leaderboard", registry.RUN_LEADERBOARD_SQL),
     (registry, "run_lineage", registry.RUN_LINEAGE_SQL),
