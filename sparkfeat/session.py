@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
@@ -46,10 +48,26 @@ def stage_table(spark: SparkSession, df, purpose: str):
 
 
 def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
+    with _released_shuffles(spark):
+        df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query that ends inside the block, instead of when its plan is garbage collected.
+
+    A job of many staged steps would else hold the shuffles of most of them on the executors' disks. A plan that is run
+    again computes its shuffles again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def scratch(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that stages a table like :func:`stage_table` until the block ends, then remove these tables.
