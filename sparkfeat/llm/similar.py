@@ -29,6 +29,8 @@ from sparkfeat.sources.tables import table_path
 
 FLUSH_KEYS = 1 << 21
 SKETCH_WORDS = 16  # of the sketch by which two sets are compared, at least
+BLOCK_PAIRS = 1 << 18  # compared in one task, about
+BLOCK_NODES = 1 << 13  # with the same centre that are compared in one task, about
 SMALL_ROWS = 1 << 21  # ids that are sent to every executor at most: 16 MB
 
 
@@ -199,21 +201,45 @@ def _sets(width: int):
     return run
 
 
-def _near(bands: Bands):
-    """The pairs whose sketches allow them to be similar."""
+def _allowed(bands: Bands, bits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    t = bands.t
+    return bits.astype(np.int64) * (t.denominator + t.numerator) <= sizes * (t.denominator - t.numerator)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                bits = np.array([_bits(a, b) for a, b in zip(*(B.arrays(batch[c], np.uint64) for c in ("sketch", "centre_sketch")), strict=True)])
-                yield batch.select(["node", "centre"]).filter(pa.array(_allowed(bands, bits, batch["size"].to_numpy() + batch["centre_size"].to_numpy())))
 
-    return run
+class Sketches:
+    """The sketches of a block of nodes, each of which is there once, whatever the number of its pairs."""
 
+    def __init__(self, bands: Bands, nodes: pa.Table):
+        self.bands, self.node, self.size = bands, nodes["node"].to_numpy(), nodes["size"].to_numpy()
+        self.order = np.argsort(self.node)
+        self.whole = B.arrays(nodes["sketch"], np.uint64)
+        self.short = np.array([_fold(x, SKETCH_WORDS) for x in self.whole])
 
-def _allowed(bands: Bands, bits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    t = bands.t
-    return bits.astype(np.int64) * (t.denominator + t.numerator) <= sizes * (t.denominator - t.numerator)
+    def places(self, nodes: np.ndarray) -> np.ndarray:
+        return self.order[np.searchsorted(self.node, nodes, sorter=self.order)]
+
+    def near(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Which pairs of places may be similar: by their shortest sketches first, then by the whole ones."""
+        out = np.zeros(len(x), bool)
+        for i in range(0, len(x), 1 << 16):
+            a, b = x[i : i + (1 << 16)], y[i : i + (1 << 16)]
+            out[i : i + len(a)] = _allowed(self.bands, np.bitwise_count(self.short[a] ^ self.short[b]).sum(1), self.size[a] + self.size[b])
+        left = np.flatnonzero(out)
+        bits = np.array([_bits(self.whole[a], self.whole[b]) for a, b in zip(x[left].tolist(), y[left].tolist(), strict=True)], np.int64)
+        out[left] = _allowed(self.bands, bits, self.size[x[left]] + self.size[y[left]])
+        return out
+
+
+def _near(bands: Bands):
+    """The distinct pairs whose sketches allow them to be similar."""
+
+    def run(pairs: pa.Table, nodes: pa.Table) -> pa.Table:
+        known = Sketches(bands, nodes)
+        x, y = np.divmod(np.unique(known.places(pairs["node"].to_numpy()) * len(nodes) + known.places(pairs["centre"].to_numpy())), max(1, len(nodes)))
+        near = known.near(x, y)
+        return pa.table({"node": known.node[x[near]], "centre": known.node[y[near]]})
+
+    return run
 
 
 def _verify(bands: Bands):
@@ -231,19 +257,16 @@ def _verify(bands: Bands):
 
 
 def _apart(bands: Bands):
-    """Pairs of a group that lie in different components and whose sketches are near at their least size."""
+    """Pairs of a group that lie in different components and whose sketches are near."""
 
     def run(table: pa.Table, nodes: pa.Table) -> pa.Table:
         """``nodes`` holds the size and the sketch of each node of the part once."""
-        known, size = nodes["node"].to_numpy(), nodes["size"].to_numpy()
-        sketches = B.arrays(nodes["sketch"], np.uint64)
-        rank = np.argsort(known)
-        key, root = table["key"].to_numpy(), table["root"].to_numpy()
-        node = rank[np.searchsorted(known, table["node"].to_numpy(), sorter=rank)]
+        sketches = Sketches(bands, nodes)
+        known, size, short = sketches.node, sketches.size, sketches.short
+        key, root, node = table["key"].to_numpy(), table["root"].to_numpy(), sketches.places(table["node"].to_numpy())
         order = np.argsort(key, kind="stable")
         key, root, node = key[order], root[order], node[order]
         cuts = np.append(np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])), len(key)).tolist()
-        short = np.array([_fold(x, SKETCH_WORDS) for x in sketches])
         found = [np.zeros(0, np.int64)]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             step = max(1, (1 << 15) // (b - a))
@@ -255,8 +278,9 @@ def _apart(bands: Bands):
                 found.append(np.minimum(node[i + x], node[i + y]) * len(known) + np.maximum(node[i + x], node[i + y]))
                 if len(found) > 5000:
                     found = [np.unique(np.concatenate(found))]
-        x, y = np.divmod(np.unique(np.concatenate(found)), len(known))
-        x, y = known[x], known[y]
+        x, y = np.divmod(np.unique(np.concatenate(found)), max(1, len(known)))
+        near = sketches.near(x, y)
+        x, y = known[x[near]], known[y[near]]
         return pa.table({"node": np.maximum(x, y), "centre": np.minimum(x, y)})
 
     return run
@@ -293,23 +317,35 @@ def _groups(texts: DataFrame, width: int, bands: Bands, stage: Callable[[DataFra
             both = sets.join(_small(pairs), "node").join(centres, "centre")
             return stage(both.select("node", "centre", "found", "centre_found").mapInArrow(_verify(bands), "node long, centre long").distinct())
 
-    def near(pairs: DataFrame) -> DataFrame:
-        """The pairs whose whole sketches are near."""
-        one = _small(stage(pairs)).join(nodes.select("node", "size", "sketch"), "node")
-        both = one.join(nodes.select(F.col("node").alias("centre"), F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch")), "centre")
-        return both.select("node", "centre", "size", "sketch", "centre_size", "centre_sketch").mapInArrow(_near(bands), "node long, centre long")
+    def near(tried: DataFrame, hold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The pairs (node, centre) whose sketches are near.
+
+        Nodes that have their most frequent centre in common are compared in one block, so that a block has few centres
+        for its many pairs and each sketch is sent to few blocks. Many nodes of one centre are dealt over several blocks.
+        """
+        homes = hold(tried.groupBy("node").agg(F.max_by("centre", "known").alias("home")))
+        sizes = homes.groupBy("home").agg(F.count("*").alias("n"))
+        parts = 1 + tried.count() // BLOCK_PAIRS
+        block = F.xxhash64("home", F.pmod("node", 1 + F.floor(F.col("n") / BLOCK_NODES)))
+        placed = hold(homes.join(sizes, "home").select("node", F.pmod(block, F.lit(parts)).cast("int").alias("part")))
+        pairs = tried.select("node", "centre").join(_small(placed), "node").select("part", "node", "centre")
+        needed = placed.select("part", "node").unionByName(pairs.select("part", F.col("centre").alias("node"))).distinct()
+        described = needed.withColumnRenamed("part", "block").join(nodes.select("node", "size", "sketch"), "node")
+        both = pairs.repartition(parts, "part").groupBy("part").cogroup(described.repartition(parts, "block").groupBy("block"))
+        return both.applyInArrow(_near(bands), "node long, centre long")
 
     links, alone = None, members
     while True:
-        popular = _small(stage(alone.groupBy("node").agg((F.shiftleft(F.count("*"), 32) + F.col("node").bitwiseAND(F.lit((1 << 32) - 1))).alias("known"))))
-        # the rows of a key lie together as long as they aren't moved, so that few partial results are
-        centres = alone.join(popular, "node").groupBy("key").agg(F.max_by("node", "known").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
-        tried = stage(alone.join(centres, "key").where("node != centre"))
-        found = verified(near(tried.select("node", "centre").distinct()))
-        links = found if links is None else links.unionByName(found)
-        alone = stage(tried.join(found, ["node", "centre"], "left_anti").select("key", "node"))
-        if 8 * found.count() <= tried.select("node").distinct().count():
-            break  # few members have found their centre; the rest is compared below
+        with scratch(texts.sparkSession, "similar") as hold:
+            popular = _small(hold(alone.groupBy("node").agg((F.shiftleft(F.count("*"), 32) + F.col("node").bitwiseAND(F.lit((1 << 32) - 1))).alias("known"))))
+            # the rows of a key lie together as long as they aren't moved, so that few partial results are
+            centres = alone.join(popular, "node").groupBy("key").agg(F.max_by("node", "known").alias("centre"), F.max("known").alias("known"), F.count("*").alias("n")).where("n > 1").drop("n")
+            tried = hold(alone.join(centres, "key").where("node != centre"))
+            found = verified(near(tried, hold))
+            links = found if links is None else links.unionByName(found)
+            alone = stage(tried.join(_small(found), ["node", "centre"], "left_anti").select("key", "node"))
+            if 8 * found.count() <= tried.select("node").distinct().count():
+                break  # few members have found their centre; the rest is compared below
 
     rooted = members.join(components(links.toDF("a", "b"), stage), "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     split = rooted.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("n")).where("a != b and n > 2").select("key")
@@ -319,7 +355,7 @@ def _groups(texts: DataFrame, width: int, bands: Bands, stage: Callable[[DataFra
     described = stage(apart.select("part", "node").distinct().join(nodes.select("node", "size", "sketch"), "node"))
     # little data but much work: a fixed number of tasks, which aren't merged
     close = apart.repartition(parts, "part").groupBy("part").cogroup(described.repartition(parts, "part").groupBy("part")).applyInArrow(_apart(bands), "node long, centre long")
-    links = links.unionByName(verified(near(close.distinct())))
+    links = links.unionByName(verified(close.distinct()))
 
     groups = nodes.join(components(links.toDF("a", "b"), stage), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
