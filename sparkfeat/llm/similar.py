@@ -5,6 +5,9 @@ into a sketch of 64-bit blocks in which every element flips one bit, so that the
 at most as many as the elements. The sketch of a band of sizes has more blocks than similar sets have differences,
 so some block is equal in both: documents are joined on equal blocks, then verified on their whole sets.
 
+Before that, documents are left out that have too many shingles of their own: a set that is similar to another one has
+most of its elements in common with it, so it is alone if fewer of them occur in any other set.
+
 A group of documents with an equal block is never expanded into pairs. Its members are compared with one of them, the
 centre, in steps that each take a new centre among the members still alone. Only what then lies in different
 components is compared inside the group, sketch by sketch, and just the pairs whose sketches are near are verified.
@@ -28,6 +31,7 @@ from sparkfeat.session import scratch, stage_table
 from sparkfeat.sources.tables import table_path
 
 FLUSH_KEYS = 1 << 21
+FLUSH_SETS = (1 << 16) - 1  # numbered with 16 bits; the last number stands for none of them
 SKETCH_WORDS = 16  # of the sketch by which two sets are compared, at least
 BLOCK_PAIRS = 1 << 18  # compared in one task, about
 BLOCK_NODES = 1 << 13  # with the same centre that are compared in one task, about
@@ -139,6 +143,79 @@ def _node(found: np.ndarray) -> np.int64:
         return W.mix(np.array([W.mix(found).sum(dtype=np.uint64) + np.uint64(len(found))])).view(np.int64)[0]
 
 
+def _ask(width: int, shards: int):
+    """Elements of sets by shard, each with the number of its set in a part of the texts, and the sets of each part.
+
+    An element that several sets of a part have goes to its shard once, without a number: these sets are noted here.
+    """
+
+    def pack(sets: dict[int, np.ndarray], flushed: int) -> pa.RecordBatch:
+        size = np.array([len(x) for x in sets.values()], np.int64)
+        element, owner = np.concatenate(list(sets.values())), np.repeat(np.arange(len(sets), dtype=np.uint16), size)
+        order = np.argsort(element, kind="stable")
+        element, owner = element[order], owner[order]
+        again = np.concatenate([[False], element[1:] == element[:-1], [False]])
+        common, head = again[1:] | again[:-1], ~again[:-1]
+        sent, owners = element[head], np.where(common, np.uint16(FLUSH_SETS), owner)[head]
+        short = ((sent << np.uint64(shards.bit_length() - 1)) >> np.uint64(32)).astype(np.uint32)
+        part = (TaskContext.get().partitionId() << 24) + flushed
+        rows = [(s, part, short[cut].tobytes(), owners[cut].tobytes(), b"", b"") for s, cut in B.shares(sent, shards)]
+        rows.append((-1 - part, part, b"", owner[common].tobytes(), np.array(list(sets), np.int64).tobytes(), size.tobytes()))
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 2 + [pa.binary()] * 4, strict=True)], ["shard", "part", "elements", "owners", "nodes", "sizes"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held, flushed = {}, 0, 0
+        for batch in batches:
+            for found in shingle_sets(batch["text"], width):
+                if len(found) and (node := int(_node(found))) not in sets:
+                    sets[node] = found
+                    held += len(found)
+                if held >= FLUSH_KEYS or len(sets) == FLUSH_SETS:
+                    yield pack(sets, flushed)
+                    sets, held, flushed = {}, 0, flushed + 1
+        if sets:
+            yield pack(sets, flushed)
+
+    return run
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """For each part, the sets whose elements in this shard occur in another part too, once for each such element."""
+    if table["shard"][0].as_py() < 0:
+        return table.select(["part", "owners", "nodes", "sizes"])
+    elements, owners = B.arrays(table["elements"], np.uint32), B.arrays(table["owners"], np.uint16)
+    every = np.concatenate(elements)
+    order = np.argsort(every)
+    same = np.concatenate([[False], np.diff(every[order]) == 0, [False]])
+    common = np.zeros(len(every), bool)
+    common[order] = same[1:] | same[:-1]
+    each = np.split(common, np.cumsum([len(x) for x in elements])[:-1])
+    told = [x[c & (x != FLUSH_SETS)].tobytes() for x, c in zip(owners, each, strict=True)]
+    return pa.table({"part": table["part"], "owners": pa.array(told, pa.binary()), "nodes": pa.array([b""] * len(told), pa.binary()), "sizes": pa.array([b""] * len(told), pa.binary())})
+
+
+def _enough(bands: Bands):
+    """The nodes of a part that have enough elements in common with others."""
+
+    def run(table: pa.Table) -> pa.Table:
+        node, size = (np.concatenate(B.arrays(table[c], np.int64)) for c in ("nodes", "sizes"))
+        common = np.bincount(np.concatenate(B.arrays(table["owners"], np.uint16)), minlength=len(node))
+        return pa.table({"node": node[common * bands.t.denominator >= size * bands.t.numerator]})
+
+    return run
+
+
+def with_company(texts: DataFrame, width: int, bands: Bands, elements: int) -> DataFrame:
+    """``node`` of every set that may be similar to another: enough of its elements occur elsewhere.
+
+    ``elements`` is how many all sets have together. Shards compare 32 bits of an element beside those that name the shard,
+    so a few more nodes may be returned, never fewer. A node may come more than once.
+    """
+    asked = texts.select("text").mapInArrow(_ask(width, B.power_of_two(8 * elements / B.SHARD_BYTES)), "shard long, part long, elements binary, owners binary, nodes binary, sizes binary")
+    answered = asked.groupBy("shard").applyInArrow(_answer, "part long, owners binary, nodes binary, sizes binary")
+    return answered.groupBy("part").applyInArrow(_enough(bands), "node long")
+
+
 def _deal(width: int, bands: Bands, shards: int):
     """Keys and nodes of texts by shard.
 
@@ -295,12 +372,18 @@ def _groups(texts: DataFrame, width: int, bands: Bands, stage: Callable[[DataFra
     """``id``, ``size`` and ``component_id`` of every text; reads tables that ``stage`` writes."""
     id_type = texts.schema["id"].dataType.simpleString()
     signed = stage(texts.mapInArrow(_signatures(width, bands), f"id {id_type}, size long, node long, blocks long, sketch binary"))
-    nodes = signed.where("size > 0").groupBy("node").agg(F.min("id").alias("first"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    nodes = stage(nodes)
+    every = stage(signed.where("size > 0").groupBy("node").agg(F.min("id").alias("first"), *[F.first(c).alias(c) for c in ("size", "blocks", "sketch")]))
+    elements = signed.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    company = stage(with_company(texts, width, bands, elements).distinct())
+    nodes = stage(every.join(_small(company), "node", "left_semi"))
+
+    def read(ids: DataFrame) -> DataFrame:
+        few = _small(ids)
+        return texts.join(few, texts["id"].eqNullSafe(few["id"]), "left_semi")
 
-    total = signed.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
+    total = nodes.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
     # keys are made from the texts again: written beside the sketches, they would take about as much disk as the texts
-    dealt = texts.select("text").mapInArrow(_deal(width, bands, B.power_of_two(16 * total / B.SHARD_BYTES)), "shard long, keys binary, nodes binary, shared binary")
+    dealt = read(nodes.select(F.col("first").alias("id"))).select("text").mapInArrow(_deal(width, bands, B.power_of_two(16 * total / B.SHARD_BYTES)), "shard long, keys binary, nodes binary, shared binary")
     # a node may have a key twice, from two tasks that saw the same set; that costs less than looking for it
     members = stage(dealt.groupBy("shard").applyInArrow(_shared_keys, "key long, node long"))
 
@@ -310,9 +393,7 @@ def _groups(texts: DataFrame, width: int, bands: Bands, stage: Callable[[DataFra
             pairs = hold(pairs)
             named = pairs.select("node").union(pairs.select("centre")).distinct()
             wanted = hold(named.join(nodes, "node").select(F.col("first").alias("id")).distinct())
-            few = _small(wanted)
-            sets = texts.join(few, texts["id"].eqNullSafe(few["id"]), "left_semi").mapInArrow(_sets(width), "node long, found binary")
-            sets = hold(sets)
+            sets = hold(read(wanted).mapInArrow(_sets(width), "node long, found binary"))
             centres = sets.join(_small(pairs.select("centre").distinct()), F.col("node") == F.col("centre"), "left_semi").groupBy(F.col("node").alias("centre")).agg(F.first("found").alias("centre_found"))
             both = sets.join(_small(pairs), "node").join(centres, "centre")
             return stage(both.select("node", "centre", "found", "centre_found").mapInArrow(_verify(bands), "node long, centre long").distinct())
@@ -357,7 +438,7 @@ def _groups(texts: DataFrame, width: int, bands: Bands, stage: Callable[[DataFra
     close = apart.repartition(parts, "part").groupBy("part").cogroup(described.repartition(parts, "part").groupBy("part")).applyInArrow(_apart(bands), "node long, centre long")
     links = links.unionByName(verified(close.distinct()))
 
-    groups = nodes.join(components(links.toDF("a", "b"), stage), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = every.join(components(links.toDF("a", "b"), stage), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     named = groups.join(smallest, "root").select("node", "component_id")
     empty = signed.where("size = 0").select("id", "size", F.col("id").alias("component_id"))

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,16 @@ def test_similar_documents(docs, texts):
     assert len(set(root.values())) < len(root)
 
 
+def test_texts_with_words_of_their_own_are_not_compared(spark):
+    """Made-up texts: all share a phrase, but only 0 and 1, and 2 and 3, have four fifths of their words in common."""
+    common = [f"all{i}" for i in range(60)]
+    texts = [" ".join(common + [f"t{n // 2 if n < 4 else n}w{i}" for i in range(100)] + [f"own{n}"]) for n in range(200)]
+    rows = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "id long, text string").repartition(3)
+    nodes = [int(similar._node(x)) for x in similar.shingle_sets(pa.array(texts), 1)]
+    kept = similar.with_company(rows, 1, similar.Bands(Fraction(4, 5)), 200 * 161).distinct().collect()
+    assert sorted(r.node for r in kept) == sorted(nodes[:4])
+
+
 @pytest.mark.parametrize("similarity", [0.5, 0.6, 0.8])
 def test_links_at_lower_similarities(spark, similarity):
     """Sets of one word a shingle, of all sizes, cut from each other or with words changed; some share a large part with all."""
