@@ -8,8 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sparkfeat.functions import running
-from sparkfeat.operators import drift, history, splits, versions
+from sparkfeat.functions import linear, running
+from sparkfeat.operators import drift, history, metrics, revalidation, splits, versions
 from sparkfeat.plans import clicks, events, labelled, scoring, streams
 from sparkfeat.schemas import CLICK_LOG, FLOWER_SAMPLES, MEASUREMENTS, SCORING_REQUESTS, STREAM_EVENTS
 from sparkfeat.sources.tables import read_table
@@ -126,3 +126,18 @@ def test_exact_split(spark, sf001, monkeypatch):
     assert splits.exact_split(ids.limit(0)).collect() == []
     query = labelled.exact_train_test_split(spark, sf001)
     assert query.where("split = 'test'").count() == math.ceil(0.2 * query.count())
+
+
+def test_models_over_several_blocks_of_samples(spark, monkeypatch):
+    """Made-up models and samples; the metrics equal those of all scores together, which no longer leave their tasks."""
+    monkeypatch.setattr(revalidation, "BLOCK", 60)
+    draw = random.Random(8)
+    samples = spark.createDataFrame([(*[draw.randint(1, 4) / 2 for _ in MEASUREMENTS], draw.randint(0, 2)) for _ in range(300)], ", ".join(f"{m} double" for m in MEASUREMENTS) + ", target int")
+    weights = spark.createDataFrame([(f"r{r}", c, ("ovr", "softmax")[r % 2], draw.gauss(0, 1), [draw.gauss(0, 1) for _ in MEASUREMENTS]) for r in range(5) for c in range(3)], "run_id string, class_id int, link string, bias double, weights array<double>")
+    models = linear.model_rows(weights)
+    scored = linear.with_probabilities(linear.top_class(samples.crossJoin(models)), ["run_id", "target", "prediction"])
+    scores = scored.select("run_id", F.lit("test").alias("split"), F.col("target").alias("label"), "prediction", F.array("p_0", "p_1", "p_2").alias("proba"))
+    columns = ["run_id", "accuracy", "f1_macro", "auc_ovr"]
+    found = revalidation.metrics_of_models(samples, models).select(columns)
+    assert found.count() == 5
+    assert_same_rows(spark_rows(found), spark_rows(metrics.run_metrics(scores).select(columns)))
