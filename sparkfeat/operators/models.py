@@ -128,6 +128,9 @@ def linear_predictions(rows: DataFrame, weights: DataFrame, keep: list[str]) ->
     return probs.select(*keep, F.array(*p).alias("proba"), pred.alias("prediction"), F.greatest(*p).alias("confidence"))
 
 
+FOREST_TASK_ROWS = 1 << 15  # at least, that a task looks at for each group of nodes
+
+
 @dataclass
 class ForestSettings:
     trees: int = 100
@@ -137,20 +140,32 @@ class ForestSettings:
     max_bins: int = 256
 
 
-def fit_forest(df: DataFrame, settings: ForestSettings | None = None, features: list[str] | None = None,
-               label: str = "target") -> RandomForestClassificationModel:
-    """A random forest with about sqrt(#features) candidates per split, fitted on all rows of ``df``."""
-    s = settings or ForestSettings()
-    features = features or MEASUREMENTS
+def forest_rows(df: DataFrame, features: list[str], label: str) -> DataFrame:
+    """``features`` and ``label`` for a forest, dealt over no more tasks than the rows keep busy.
+
+    Each task sends statistics of all nodes that are being split, however few rows it has.
+    """
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, 1 + df.count() // FOREST_TASK_ROWS)
     data = df.select(
         array_to_vector(F.array(*[F.col(f).cast("double") for f in features])).alias("features"),
         F.col(label).cast("double").alias("label"),
+        F.xxhash64(*features).alias("sample"),
     )
+    return data.repartition(tasks, "sample").drop("sample")
+
+
+def fit_forest(df: DataFrame, settings: ForestSettings | None = None, features: list[str] | None = None,
+               label: str = "target") -> RandomForestClassificationModel:
+    """A random forest with about sqrt(#features) candidates per split, fitted on all rows of ``df``.
+
+    Pass a persisted ``df``, since its rows are counted first.
+    """
+    s = settings or ForestSettings()
     forest = RandomForestClassifier(
         numTrees=s.trees, featureSubsetStrategy=s.subset, seed=s.seed, maxDepth=s.max_depth, maxBins=s.max_bins,
         minInstancesPerNode=1, bootstrap=True,
     )
-    return forest.fit(data)
+    return forest.fit(forest_rows(df, features or MEASUREMENTS, label))
 
 
 def forest_predictions(model: RandomForestClassificationModel, df: DataFrame, key: str = "sample_id",

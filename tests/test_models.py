@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkfeat.operators import models as md
 from sparkfeat.plans import labelled, training
 from sparkfeat.schemas import MEASUREMENTS
 
@@ -121,3 +122,9 @@ def test_preprocess_versioned_refuses_existing_version(spark, sf001, tmp_path):
         training.preprocess_versioned(spark, samples, store, version="20990101_000000")
     moments = first.rows.agg(*[F.avg(m).alias(m) for m in MEASUREMENTS]).first()
     assert all(abs(moments[m]) < 1e-9 for m in MEASUREMENTS)
+
+
+def test_few_forest_rows_share_a_task(spark):
+    rows = spark.range(500).selectExpr("id % 7 + 0.5D AS a", "id % 5 + 0.5D AS b", "id % 3 AS target").repartition(40)
+    dealt = md.forest_rows(rows, ["a", "b"], "target")
+    assert dealt.rdd.getNumPartitions() == 1 and dealt.count() == 500
