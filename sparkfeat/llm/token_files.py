@@ -71,7 +71,7 @@ def decode_block(count: int, share: np.ndarray, state: np.ndarray, words: np.nda
     """The ranks of ``count`` ids from the states at their start; ``slots`` gives the rank at each cumulated frequency."""
     first = (np.cumsum(share) - share).astype(np.uint64)
     share, state = share.astype(np.uint64), state.copy()
-    out, read = np.empty(count, np.int64), 0
+    out, read = np.empty(count, slots.dtype), 0
     for at in range(0, count, LANES):
         x = state[: min(LANES, count - at)]
         slot = x & MASK
@@ -100,7 +100,7 @@ def encode_row(ids: np.ndarray) -> tuple[bytes, bytes, list[dict]]:
 def decode_row(symbols: bytes, share: bytes, blocks: list[dict], second_half: bool = False) -> Iterator[np.ndarray]:
     """The ids of each block, or those after its checkpoint. A damaged block raises ValueError."""
     symbols, share = np.frombuffer(symbols, np.uint32), np.frombuffer(share, np.uint32)
-    slots = np.repeat(np.arange(len(share)), share)
+    slots = np.repeat(np.arange(len(share), dtype=np.uint32), share)
     for b in blocks:
         words = np.frombuffer(b["words"], np.uint32).astype(np.uint64)
         if second_half:
@@ -168,9 +168,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 last = int(np.searchsorted(stops, given + len(left), "right"))
                 for a in range(done, last, 1000):  # a few megabytes at a time
                     cuts = [given, *stops[a : min(a + 1000, last)].tolist()]
-                    raw = memoryview(left[: cuts[-1] - given].tobytes())
-                    spans = [raw[4 * (x - given) : 4 * (y - given)] for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
-                    yield pa.record_batch({"id": names.slice(a, len(spans)), "start": [first + x for x in cuts[:-1]], "ids": pa.array(spans, pa.binary())})
+                    places = 4 * (np.array(cuts) - given)
+                    raw = [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(left[: cuts[-1] - given].tobytes())]
+                    spans = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, raw)  # pa.array would never free the memory of memoryviews
+                    yield pa.record_batch({"id": names.slice(a, len(spans)), "start": [first + x for x in cuts[:-1]], "ids": spans})
                     left, given = left[cuts[-1] - given :], cuts[-1]
                 done = last
 

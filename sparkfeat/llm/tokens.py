@@ -17,6 +17,7 @@ import pyarrow as pa
 from sparkfeat.llm import words as W
 
 KEPT_PARTS = 3 << 20
+JOINED_PARTS = 4096  # encoded at a time: what the tokenizer returns takes hundreds of bytes an id
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 _KIND = np.full(256, 3, np.uint8)
@@ -55,9 +56,10 @@ class Encoder:
         if len(self.known) + len(parts) > KEPT_PARTS:
             self._forget()
         plain = len(self.stop) == 1
-        joined = self._ids(f" {_BREAK} ".join("" if _BREAK in p else p for p in parts)) if plain else []
-        ids = np.array(joined, np.uint32)
-        cuts = np.append(np.flatnonzero(ids == self.stop[0]), len(ids)) if plain else []
+        groups = [parts[i : i + JOINED_PARTS] for i in range(0, len(parts), JOINED_PARTS)] if plain else []
+        joined = [np.array(self._ids(f" {_BREAK} ".join("" if _BREAK in p else p for p in g)) + self.stop, np.uint32) for g in groups]
+        ids = np.concatenate([*joined, np.zeros(0, np.uint32)])
+        cuts = np.flatnonzero(ids == self.stop[0]) if plain else []
         if len(cuts) == len(parts):
             first = np.concatenate([[0], cuts[:-1] + 1])
             size = cuts - first

@@ -281,20 +281,37 @@ def test_token_files_and_packing(spark, docs, texts, tmp_path):
     assert len(bins) <= -(-start // 64) + 1
 
 
+def coded_row(lengths: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    symbols, share, blocks = token_files.encode_row(ids)
+    names = pa.ListArray.from_arrays(pa.array([0, len(lengths)], pa.int32()), pa.array(range(len(lengths))))
+    coded = [pa.array([x], pa.binary()) for x in (lengths.astype(np.uint32).tobytes(), symbols, share)]
+    return pa.record_batch([names, pa.array([100]), *coded, pa.array([blocks])], ["doc_ids", "first", "lengths", "symbols", "share", "blocks"])
+
+
 def test_documents_over_several_token_blocks():
     draw = np.random.default_rng(3)
     lengths = np.array([1, 5, 2 * token_files.BLOCK_IDS + 9, 1, *draw.integers(1, 400, 2500), token_files.BLOCK_IDS])
     ids = draw.zipf(1.3, int(lengths.sum())) % 40_000
-    symbols, share, blocks = token_files.encode_row(ids)
-    names = pa.ListArray.from_arrays(pa.array([0, len(lengths)], pa.int32()), pa.array(range(len(lengths))))
-    coded = [pa.array([x], pa.binary()) for x in (lengths.astype(np.uint32).tobytes(), symbols, share)]
-    row = pa.record_batch([names, pa.array([100]), *coded, pa.array([blocks])], ["doc_ids", "first", "lengths", "symbols", "share", "blocks"])
+    row = coded_row(lengths, ids)
     found = pa.Table.from_batches(token_files._read(iter([row])))
     stops = np.cumsum(lengths)
     assert found["id"].to_pylist() == list(range(len(lengths))) and found["start"].to_pylist() == (100 + stops - lengths).tolist()
     assert all(x == ids[b - n : b].astype("<u4").tobytes() for x, b, n in zip(found["ids"].to_pylist(), stops, lengths, strict=True))
 
 
+def test_reading_token_rows_frees_their_memory():
+    def kept() -> int:
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    row = coded_row(np.full(1024, 1024), np.random.default_rng(4).zipf(1.3, 1 << 20) % 40_000)
+    sizes = []
+    for _ in range(2):
+        assert sum(len(b) for b in token_files._read(iter([row] * 30))) == 30 * 1024
+        sizes.append(kept())
+    assert sizes[1] - sizes[0] < 40 << 20  # of 120 MB of ids
+
+
 def test_token_blocks_can_be_read_from_their_middle():
     ids = np.random.default_rng(2).zipf(1.3, 3 * token_files.LANES + 5) % 40_000
     symbols, share, blocks = token_files.encode_row(ids)
