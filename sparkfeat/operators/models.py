@@ -158,12 +158,13 @@ def fit_forest(df: DataFrame, settings: ForestSettings | None = None, features:
                label: str = "target") -> RandomForestClassificationModel:
     """A random forest with about sqrt(#features) candidates per split, fitted on all rows of ``df``.
 
-    Pass a persisted ``df``, since its rows are counted first.
+    Pass a persisted ``df``, since its rows are counted first. The nodes that each row has reached are kept from level to
+    level, so that tasks neither receive the trees grown so far nor search them again for every row.
     """
     s = settings or ForestSettings()
     forest = RandomForestClassifier(
         numTrees=s.trees, featureSubsetStrategy=s.subset, seed=s.seed, maxDepth=s.max_depth, maxBins=s.max_bins,
-        minInstancesPerNode=1, bootstrap=True,
+        minInstancesPerNode=1, bootstrap=True, cacheNodeIds=True,
     )
     return forest.fit(forest_rows(df, features or MEASUREMENTS, label))
 

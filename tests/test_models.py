@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from sparkfeat.operators import models as md
@@ -128,3 +129,12 @@ def test_few_forest_rows_share_a_task(spark):
     rows = spark.range(500).selectExpr("id % 7 + 0.5D AS a", "id % 5 + 0.5D AS b", "id % 3 AS target").repartition(40)
     dealt = md.forest_rows(rows, ["a", "b"], "target")
     assert dealt.rdd.getNumPartitions() == 1 and dealt.count() == 500
+
+
+def test_forest_keeps_the_nodes_that_rows_have_reached(spark):
+    rows = spark.range(600).selectExpr("id * 37 % 101 + 0.5D AS a", "id * 53 % 89 + 0.5D AS b", "cast(id * 37 % 101 + id * 53 % 89 > 95 AS int) AS target").persist()
+    settings = md.ForestSettings(trees=5)
+    model = md.fit_forest(rows, settings, ["a", "b"])
+    assert model.getCacheNodeIds()
+    searched = RandomForestClassifier(numTrees=5, featureSubsetStrategy="sqrt", seed=42, maxDepth=30, maxBins=256, cacheNodeIds=False)
+    assert [t.toDebugString.split("\n", 1)[1] for t in searched.fit(md.forest_rows(rows, ["a", "b"], "target")).trees] == [t.toDebugString.split("\n", 1)[1] for t in model.trees]
