@@ -12,10 +12,11 @@ A count-min sketch finds the windows of words that may repeat, and only those ar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,47 +27,77 @@ from sparkfeat.sources.tables import table_path
 SHARD_WINDOWS = 1 << 21
 CELL_BITS = 24
 SKETCH_ROWS = 2
+PART = 1 << 18  # bytes of text, or windows, that a task works on at once
+
+
+def _windows(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each window in the block, its 96-bit digest as two arrays and the number of its first word; and the word count of each text."""
+    most = (pa.compute.sum(pa.compute.binary_length(table["text"])).as_py() or 0) + len(table)  # a word has two bytes at least, with its end
+    low, high, starts = np.empty(most // 2, np.uint64), np.empty(most // 2, np.uint32), np.empty(most // 2, np.uint32)
+    counts, words, done = [np.zeros(0, np.int64)], 0, 0
+    for chunk in W.chunks(table["text"], PART):
+        places = W.within(chunk.counts, width)
+        if len(places):
+            part = slice(done, done := done + len(places))
+            low[part] = W.windows(chunk.hashes(1), width)[places]
+            high[part] = W.windows(chunk.hashes(2), width)[places].astype(np.uint32)
+            starts[part] = places + words
+        counts.append(chunk.counts)
+        words += len(chunk.starts)
+    return low[:done], high[:done], starts[:done], np.concatenate(counts)
 
 
-def _windows(table: pa.Table, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each window in the block, and the number of its first word."""
-    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for chunk in W.chunks(table["text"]):
-        hashes.append(chunk.hashes(seed))
-        counts.append(chunk.counts)
-    places = W.within(np.concatenate(counts), width)
-    return W.windows(np.concatenate(hashes), width)[places] if len(places) else np.zeros(0, np.uint64), places
+def _parts(size: int) -> Iterator[slice]:
+    """Slices of an array of a block's windows: what is worked out from them on the way stays small."""
+    return (slice(i, min(size, i + PART)) for i in range(0, size, PART))
 
 
-def _cells(hashes: np.ndarray, row: int) -> np.ndarray:
-    """The sketch cell of each window in one row, above it the bits that choose its shard."""
-    return W.mix(hashes ^ np.uint64(row * 0x5851F42D4C957F2D)) & np.uint64((1 << CELL_BITS) - 1)
+def _cells(hashes: np.ndarray, shards: int, row: int) -> np.ndarray:
+    """The shard of each window and its sketch cell in one row, as one number."""
+    cells = W.mix(hashes ^ np.uint64(row * 0x5851F42D4C957F2D)) & np.uint64((1 << CELL_BITS) - 1)
+    return cells | (hashes >> np.uint64(64 - (shards.bit_length() - 1)) << np.uint64(CELL_BITS)) if shards > 1 else cells
 
 
-def _sketch(hashes: np.ndarray, shards: int, row: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells that the windows touch, by shard, and the shard and cell of each window as one number."""
-    shard = hashes >> np.uint64(64 - (shards.bit_length() - 1)) if shards > 1 else np.zeros_like(hashes)
-    cells = (shard << np.uint64(CELL_BITS)) | _cells(hashes, row)
-    touched = np.sort(cells)
-    return touched[np.diff(touched, prepend=touched[:1] + np.uint64(1)) != 0], cells
+def _touched(hashes: np.ndarray, shards: int, row: int) -> np.ndarray:
+    """The distinct cells that the windows touch, in order."""
+    cells = np.empty(len(hashes), np.uint64)
+    for part in _parts(len(hashes)):
+        cells[part] = _cells(hashes[part], shards, row)
+    cells.sort()
+    new = np.ones(len(cells), bool)
+    np.not_equal(cells[1:], cells[:-1], out=new[1:])
+    return cells[new]
 
 
 def _first_places(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places ordered by digest, then place, and whether each repeats the digest before it."""
     bits = np.uint64(max(1, len(low).bit_length()))
     mask = (np.uint64(1) << bits) - np.uint64(1)
-    order = np.sort((low & ~mask) | np.arange(len(low), dtype=np.uint64))
-    place, lead = (order & mask).astype(np.int64), order & ~mask
+    lead = low & ~mask
+    lead |= np.arange(len(low), dtype=np.uint64)
+    lead.sort()
+    place = np.empty(len(low), np.uint32)
+    np.bitwise_and(lead, mask, out=place, casting="unsafe")
+    lead &= ~mask
     near = lead[1:] == lead[:-1]
-    same = near & (low[place[1:]] == low[place[:-1]]) & (high[place[1:]] == high[place[:-1]])
+    same = near & _alike(low, high, place)
     if (near & ~same).any():  # different digests that begin alike may alternate: order those by the whole digest
         at = np.flatnonzero(np.isin(lead, lead[1:][near & ~same]))
         mixed = place[at]
         place[at] = mixed[np.lexsort((mixed, high[mixed], low[mixed], lead[at]))]
-        same = (low[place[1:]] == low[place[:-1]]) & (high[place[1:]] == high[place[:-1]])
+        same = _alike(low, high, place)
     return place, np.concatenate([np.zeros(min(1, len(low)), bool), same])
 
 
+def _alike(low: np.ndarray, high: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether the digest at each place but the first equals that at the place before it."""
+    same = np.zeros(max(0, len(place) - 1), bool)
+    for part in _parts(len(same)):
+        a, b = place[1:][part], place[:-1][part]
+        same[part] = (low[a] == low[b]) & (high[a] == high[b])
+    return same
+
+
 def _text_order(table: pa.Table) -> pa.Table:
     return B.ordered(table, "id", "text")
 
@@ -90,9 +121,9 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
 
     def sketch(table: pa.Table) -> pa.Table:
         block, out = table["block"][0].as_py(), []
-        hashes, _ = _windows(_text_order(table), width, 1)
+        hashes = _windows(table, width)[0]
         for row in range(SKETCH_ROWS):
-            touched, _ = _sketch(hashes, shards, row)
+            touched = _touched(hashes, shards, row)
             for shard, part in _by_shard(touched):
                 out.append((shard, row, block, B.gaps((touched[part] & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64))))
         return pa.table(list(zip(*out, strict=True)) or [[]] * 4, schema=pa.schema([("shard", pa.int64()), ("row", pa.int32()), ("block", pa.int64()), ("cells", pa.binary())]))
@@ -108,27 +139,31 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
     def candidates(table: pa.Table, estimates: pa.Table) -> pa.Table:
         if not len(table):
             return pa.table([[]] * 7, schema=found)
-        block, table = table["block"][0].as_py(), _text_order(table)
-        hashes, starts = _windows(table, width, 1)
+        block, table = table["block"][0].as_py(), _text_order(table.select(["id", "text"]))
+        hashes, other, starts, counts = _windows(table, width)
+        ids = table["id"].to_numpy()
+        del table
         often = np.ones(len(hashes), bool)
         bits = {(r["row"], r["shard"]): np.frombuffer(r["often"], np.uint8) for r in estimates.to_pylist()}
         for row in range(SKETCH_ROWS):
-            touched, cells = _sketch(hashes, shards, row)
+            touched = _touched(hashes, shards, row)
             flags = np.zeros(len(touched), bool)
             for shard, part in _by_shard(touched):
                 flags[part] = np.unpackbits(bits[row, shard], count=part.stop - part.start).astype(bool)
             repeated = touched[flags]
-            at = np.searchsorted(repeated, cells)
-            often &= repeated[np.minimum(at, len(repeated) - 1)] == cells if len(repeated) else False
-        other = _windows(table, width, 2)[0].astype(np.uint32)
+            del touched
+            for part in _parts(len(hashes)):
+                cells = _cells(hashes[part], shards, row)
+                at = np.searchsorted(repeated, cells)
+                often[part] &= repeated[np.minimum(at, len(repeated) - 1)] == cells if len(repeated) else False
         place, again = _first_places(hashes, other)
-        out = [(block % shards, block, B.gaps(np.sort(starts[place[again]])), b"", b"", b"", b"")]
+        out = [(block % shards, block, B.gaps(np.sort(starts[place[again]]).astype(np.int64)), b"", b"", b"", b"")]
         ask = place[~again]
         ask = ask[often[ask]]
-        ids = table["id"].to_numpy()[np.searchsorted(np.cumsum(_counts(table)), starts[ask], "right")]
+        ids = ids[np.searchsorted(np.cumsum(counts), starts[ask], "right")]
         for shard, part in B.shares(hashes[ask], shards):
             own = ask[part]
-            out.append((shard, block, b"", hashes[own].tobytes(), other[own].tobytes(), ids[part].tobytes(), starts[own].astype(np.uint32).tobytes()))
+            out.append((shard, block, b"", hashes[own].tobytes(), other[own].tobytes(), ids[part].tobytes(), starts[own].tobytes()))
         return pa.table(list(zip(*out, strict=True)), schema=found)
 
     def earliest(table: pa.Table) -> pa.Table:
@@ -148,22 +183,23 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
         if not len(table):
             return table.select(["given", "text", "rest"]).append_column("n_words", pa.array([], pa.int64())).append_column("n_removed", pa.array([], pa.int64()))
         table = _text_order(table)
-        counts = _counts(table)
-        cover = np.zeros(int(counts.sum()) + 1, np.int32)
+        cover = np.zeros(sum(len(c.starts) for c in W.chunks(table["text"], PART)) + 1, np.int32)
         for x in B.arrays(repeats["places"], np.uint16):
             at = B.from_gaps(x)
             cover[at] += 1  # the places of one array are distinct
             cover[at + width] -= 1
-        keep = np.cumsum(cover[:-1]) == 0
-        texts, done = [], 0
-        for chunk in W.chunks(table["text"]):
-            texts += (W.without if keep_breaks else W.joined)(chunk, keep[done : done + len(chunk.starts)])
-            done += len(chunk.starts)
+        keep = np.cumsum(cover, out=cover)[:-1] == 0
+        texts, counts, kept, done = [], [], [], 0
+        for chunk in W.chunks(table["text"], PART):
+            own = keep[done : done + len(chunk.starts)]
+            texts += (W.without if keep_breaks else W.joined)(chunk, own)
+            counts.append(chunk.counts)
+            kept.append(np.diff(np.concatenate([[0], np.cumsum(own)])[chunk.bounds]))
+            done += len(own)
         if keep_breaks and table["text"].null_count:
             texts = [None if null else x for x, null in zip(texts, table["text"].is_null().to_pylist(), strict=True)]
-        sums = np.concatenate([[0], np.cumsum(~keep)])
-        ends = np.cumsum(counts)
-        return pa.table({"given": table["given"], "text": pa.array(texts, pa.string()), "rest": table["rest"], "n_words": counts, "n_removed": sums[ends] - sums[ends - counts]})
+        counts = np.concatenate(counts)
+        return pa.table({"given": table["given"], "text": pa.array(texts, pa.string()), "rest": table["rest"], "n_words": counts, "n_removed": counts - np.concatenate(kept)})
 
     found = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("known", pa.binary()), ("low", pa.binary()), ("high", pa.binary()), ("ids", pa.binary()), ("starts", pa.binary())])
     estimates = held.groupBy("block").applyInArrow(sketch, "shard long, row int, block long, cells binary").groupBy("shard", "row").applyInArrow(merge, "block long, shard long, row int, often binary")
@@ -176,13 +212,9 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
 
 def _by_shard(touched: np.ndarray):
     """The part of sorted sketch cells that belongs to each shard."""
-    shard = (touched >> np.uint64(CELL_BITS)).astype(np.int64)
-    cuts = np.flatnonzero(np.diff(shard, prepend=-1))
-    return [(int(shard[a]), slice(int(a), int(b))) for a, b in zip(cuts, [*cuts[1:], len(shard)], strict=True)]
-
-
-def _counts(table: pa.Table) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *[c.counts for c in W.chunks(table["text"])]])
+    last = int(touched[-1]) >> CELL_BITS if len(touched) else -1
+    cuts = np.searchsorted(touched, np.arange(last + 2, dtype=np.uint64) << np.uint64(CELL_BITS)).tolist()
+    return [(shard, slice(a, b)) for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
 
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 import random
+import tracemalloc
+import uuid
 import zlib
 from fractions import Fraction
 
@@ -9,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 import corpus_pipeline
 from sparkfeat.llm import fingerprints, language_model, lines, log_bilinear, neighbours, packing, passages, pieces, quality, similar, token_files, tokens, words
@@ -132,6 +135,26 @@ def test_places_of_repeats_are_spread_over_the_shards(spark, monkeypatch):
     assert len(sent) > 5 and max(sent) <= 3
 
 
+def test_passages_of_a_block_take_little_memory(spark, monkeypatch, tmp_path):
+    apply = PandasCogroupedOps.applyInArrow
+
+    def measured(self, step, schema):
+        def run(left, right):
+            tracemalloc.start()
+            out = step(left, right)
+            (tmp_path / f"{step.__name__}-{uuid.uuid4().hex}").write_text(str(tracemalloc.get_traced_memory()[1]))
+            tracemalloc.stop()
+            return out
+
+        return apply(self, run, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", measured)
+    texts = spark.range(400).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 4000), x -> substr(md5(concat(id, ' ', x)), 1, 4)), ' ') AS text")
+    assert passages.repeated_passages(texts).where("n_words = 4000 and n_removed = 0").count() == 400
+    peaks = {p.name.split("-")[0]: int(p.read_text()) / (400 * 4000) for p in tmp_path.iterdir()}
+    assert peaks.keys() == {"candidates", "cut"} and max(peaks.values()) < 75, peaks  # bytes a word
+
+
 def test_pieces_equal_the_library(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
